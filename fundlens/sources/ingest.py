@@ -50,7 +50,7 @@ def validate(raw: DataFrame, schema: StructType) -> DataFrame:
     return raw.select(
         *typed_cols,
         reason.alias("_reason"),
-        F.to_json(F.struct(*[F.col(c) for c in raw.columns])).alias("_raw"),
+        F.to_json(F.struct(*[F.col(c) for c in raw.columns]), {"ignoreNullFields": "false"}).alias("_raw"),
     )
 
 
