@@ -379,3 +379,24 @@ def report_json_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_tables_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return _output.report_tables_refresh(_cat(spark, folder), run_folder(spark, "report_tables_refresh"))
+
+
+# Predictive jobs -------------------------------------------------------------------------------
+
+
+def rescission_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlens.models.risk import rescission_risk
+
+    return rescission_risk(_cat(spark, folder))
+
+
+def late_settlement_model(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlens.models.risk import late_settlement
+
+    return late_settlement(_cat(spark, folder))
+
+
+def fund_balance_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlens.models.forecast import fund_balance_forecast as forecast
+
+    return forecast(_cat(spark, folder))
