@@ -3,10 +3,10 @@
 The graph is built from the ``related_funds`` text of each fund.  Each fund's
 list is turned into a star around the smallest id it names (including the fund
 itself), which has the same components as linking the fund to every listed id
-but needs only one edge per listed id.  Components are then found by iterated
-minimum-label propagation with pointer jumping, entirely in DataFrames; each
-round's labels are checkpointed so that lineage stays short and a lost executor
-only recomputes one round.
+but needs only one edge per listed id.  Components are then found by rounds of
+min-hooking and pointer jumping, entirely in DataFrames; each round's labels are
+checkpointed so that lineage stays short and a lost executor only recomputes one
+round.
 """
 
 from __future__ import annotations
@@ -37,41 +37,49 @@ def related_fund_edges(funds: DataFrame) -> DataFrame:
     return stars.where(F.col("v") != F.col("hub")).select(F.col("v").alias("a"), F.col("hub").alias("b"))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, checkpoint: bool = True) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex id of its component.
 
-    ``vertices`` has column ``v``; ``edges`` has columns ``a`` and ``b``.  Rounds
-    alternate neighbour-minimum propagation and pointer jumping until no label
-    changes; each round is a few shuffles over the vertex and edge sets.
+    ``vertices`` has column ``v``; ``edges`` has columns ``a`` and ``b``.  Vertices
+    sharing a label form a group.  Each round every group whose edges reach a group
+    with a smaller label is relabelled to the smallest such label (min-hooking),
+    and then every vertex jumps to its label's own label (pointer jumping).  A chain
+    of groups collapses by halves, so the number of rounds grows with the logarithm
+    of the component diameter, not with the diameter.  Each round's labels are
+    checkpointed to the session's checkpoint folder: the plan of the next round
+    starts from stored data, and a lost executor recomputes at most one round.
     """
     spark = vertices.sparkSession
-    if checkpoint:
-        checkpoint_root(spark)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    labels = vertices.select("v").distinct().withColumn("label", F.col("v"))
-    labels = labels.checkpoint() if checkpoint else labels.cache()
+    checkpoint_root(spark)
+    both = (
+        edges.select("a", "b")
+        .unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        .where(F.col("a") != F.col("b"))
+        .distinct()
+        .checkpoint()
+    )
+    labels = vertices.select("v").distinct().withColumn("label", F.col("v")).checkpoint()
     while True:
-        nbr = (
-            both.join(labels.withColumnRenamed("v", "b"), "b")
-            .groupBy("a")
-            .agg(F.min("label").alias("nbr_label"))
-            .withColumnRenamed("a", "v")
+        ends = both.join(labels.withColumnRenamed("v", "a").withColumnRenamed("label", "la"), "a").join(
+            labels.withColumnRenamed("v", "b").withColumnRenamed("label", "lb"), "b"
         )
-        step = labels.join(nbr, "v", "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("nbr_label"), F.col("label"))).alias("label")
+        hooks = ends.where(F.col("lb") < F.col("la")).groupBy("la").agg(F.min("lb").alias("hook"))
+        hooked = labels.join(hooks, labels["label"] == hooks["la"], "left").select(
+            "v", F.col("label").alias("old"), F.coalesce(F.col("hook"), F.col("label")).alias("label")
         )
-        hop = step.select(F.col("v").alias("label"), F.col("label").alias("hop"))
-        jumped = step.join(hop, "label", "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label")
+        target = hooked.select(F.col("v").alias("label"), F.col("label").alias("jump"))
+        jumped = (
+            hooked.join(target, "label", "left")
+            .select("v", "old", F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label"))).alias("label"))
+            .checkpoint()
         )
-        jumped = jumped.checkpoint() if checkpoint else jumped.cache()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old")).count()
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).count()
+        labels = jumped.select("v", "label")
         if changed == 0:
             return labels
 
 
-def related_fund_components(funds: DataFrame, checkpoint: bool = True) -> DataFrame:
+def related_fund_components(funds: DataFrame) -> DataFrame:
     """Per fund: the smallest id of its family and the family's size.
 
     Vertices are all fund ids plus every id any list names; sizes count listed ids
@@ -84,7 +92,7 @@ def related_fund_components(funds: DataFrame, checkpoint: bool = True) -> DataFr
         .unionByName(edges.select(F.col("a").alias("v")))
         .unionByName(edges.select(F.col("b").alias("v")))
     )
-    labels = connected_components(vertices, edges, checkpoint)
+    labels = connected_components(vertices, edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return (
         funds.where(F.col("fund_id").isNotNull())
