@@ -118,34 +118,63 @@ def transfer_totals(transfers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     )
 
 
+def active_bill_figures(bills: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """First due date and receipts per fund from one scan and one shuffle of bills.
+
+    Both figures read only active bills; receipts add the receipt conditions.
+    """
+    receipt = (
+        code_filter("account_type", rules.account_type)
+        & F.col("settled_at").isNotNull()
+        & excludes_charge("charge_types", rules.excluded_charge_type)
+    )
+    return (
+        bills.where(flag_filter("is_active", True))
+        .groupBy("fund_id")
+        .agg(
+            F.min("original_due_at").alias("first_due_at"),
+            F.sum(F.when(receipt, F.col("paid_amount"))).cast(SUM_TYPE).alias("receipts"),
+        )
+    )
+
+
+LEDGER_TERMS = ["receipts", "transfer_in", "transfer_out", "pending_outflow", "cleared_outflow", "bank_fee_total"]
+
+
 def ledger_terms(bills, payment_requests, bank_fees, transfers, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """All ledger terms per fund, outer-combined by fund id (NULL fund ids dropped).
+    """All ledger terms per fund, outer-combined by fund id (NULL fund ids dropped),
+    plus the first due date of the fund's active bills.
 
-    The four per-fund aggregates are unioned and re-aggregated instead of chained
-    through full outer joins: one extra small shuffle at fund grain.
+    The per-fund aggregates are unioned and re-aggregated instead of chained
+    through full outer joins.  Each part is already hash-partitioned by fund id, so
+    the union keeps that partitioning and the re-aggregation needs no shuffle.
     """
     zero = F.lit(0).cast(SUM_TYPE)
+    no_date = F.lit(None).cast("timestamp_ntz")
 
-    def shape(df: DataFrame, **cols: Column) -> DataFrame:
-        names = ["receipts", "transfer_in", "transfer_out", "pending_outflow", "cleared_outflow", "bank_fee_total"]
+    def shape(df: DataFrame, first_due_at: Column = no_date, **cols: Column) -> DataFrame:
         return df.where(F.col("fund_id").isNotNull()).select(
-            "fund_id", *[(cols[n] if n in cols else zero).cast(SUM_TYPE).alias(n) for n in names]
+            "fund_id",
+            first_due_at.alias("first_due_at"),
+            *[(cols[n] if n in cols else zero).cast(SUM_TYPE).alias(n) for n in LEDGER_TERMS],
         )
 
-    r = settled_receipts(bills, rules)
+    r = active_bill_figures(bills, rules)
     t = transfer_totals(transfers, rules)
     o = request_outflows(payment_requests, rules)
     b = bank_fee_totals(bank_fees, bills, rules)
     parts = (
-        shape(r, receipts=F.col("receipts"))
+        shape(r, first_due_at=F.col("first_due_at"), receipts=F.col("receipts"))
         .unionByName(shape(t, transfer_in=F.col("transfer_in"), transfer_out=F.col("transfer_out")))
         .unionByName(
             shape(o, pending_outflow=F.col("pending_outflow"), cleared_outflow=F.col("cleared_outflow"))
         )
         .unionByName(shape(b, bank_fee_total=F.col("bank_fee_total")))
     )
-    names = ["receipts", "transfer_in", "transfer_out", "pending_outflow", "cleared_outflow", "bank_fee_total"]
-    return parts.groupBy("fund_id").agg(*[F.sum(n).cast(SUM_TYPE).alias(n) for n in names])
+    return parts.groupBy("fund_id").agg(
+        F.min("first_due_at").alias("first_due_at"),
+        *[F.sum(n).cast(SUM_TYPE).alias(n) for n in LEDGER_TERMS],
+    )
 
 
 def balance_columns() -> list[Column]:

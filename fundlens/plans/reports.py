@@ -125,13 +125,8 @@ def portfolio_actuals_rows(cat: Catalog, rules: Rules = DEFAULT_RULES) -> DataFr
     """The actuals report plus the franchise id and collection portfolio of each fund."""
     scope = fundops.actuals_scope(cat.funds, cat.franchises, rules)
     fee = fees.current_fee(cat.fund_fees, rules)
-    due = ledger.first_bill_due(cat.bills)
     terms = ledger.ledger_terms(cat.bills, cat.payment_requests, cat.bank_fees, cat.transfers, rules)
-    rows = (
-        scope.join(fee, "fund_id", "inner")
-        .join(due, "fund_id", "left")
-        .join(terms, "fund_id", "left")
-    )
+    rows = scope.join(fee, "fund_id", "inner").join(terms, "fund_id", "left")
     return rows.select(
         "franchise_name",
         "fund_id",
