@@ -25,7 +25,7 @@ from fundlens.operators import (
 from fundlens.plans import output as _output, reports as _reports, rollups as _rollups
 from fundlens.sources import ingest as _ingest
 from fundlens.sources.catalog import Catalog
-from fundlens.sources.storage import run_folder
+from fundlens.sources.storage import is_directory, run_folder
 from fundlens.streaming import transfers as _stream
 
 PAGE_LIMIT = 5000
@@ -352,24 +352,31 @@ def table_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest.table_ingest(spark, folder, run_folder(spark, "table_ingest"))
 
 
+def _transfer_feed(spark: SparkSession, folder: str) -> tuple[str, str | None]:
+    """The transfer feed's landing place: the table's own folder, or its single file."""
+    path = f"{folder.rstrip('/')}/transfers.parquet"
+    if is_directory(spark, path):
+        return path, None
+    return folder, "transfers.parquet"
+
+
 def transfer_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "transfer_feed_ingest")
-    return _stream.ingest_transfer_feed(
-        spark, folder, f"{run}/table", f"{run}/checkpoint", pattern="transfers.parquet"
-    )
+    source, pattern = _transfer_feed(spark, folder)
+    return _stream.ingest_transfer_feed(spark, source, f"{run}/table", f"{run}/checkpoint", pattern=pattern)
 
 
 def transfer_balance_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "transfer_balance_stream")
-    return _stream.transfer_balance_stream(
-        spark, folder, f"{run}/table", f"{run}/checkpoint", pattern="transfers.parquet"
-    )
+    source, pattern = _transfer_feed(spark, folder)
+    return _stream.transfer_balance_stream(spark, source, f"{run}/table", f"{run}/checkpoint", pattern=pattern)
 
 
 def daily_transfer_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "daily_transfer_totals_stream")
+    source, pattern = _transfer_feed(spark, folder)
     return _stream.daily_transfer_totals_stream(
-        spark, folder, f"{run}/table", f"{run}/late", f"{run}/checkpoint", pattern="transfers.parquet"
+        spark, source, f"{run}/table", f"{run}/late", f"{run}/checkpoint", pattern=pattern
     )
 
 

@@ -12,37 +12,54 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.expressions import month_start
 from fundlens.functions.predicates import code_filter, flag_filter
-from fundlens.operators.ledger import SUM_TYPE, credit_test, debit_test, outflow_requests, receipt_bills, spdx_bank_fees
+from fundlens.operators.ledger import (
+    money_zero,
+    SUM_TYPE,
+    credit_test,
+    debit_test,
+    outflow_requests,
+    receipt_bills,
+    spdx_bank_fees,
+)
 from fundlens.rules import DEFAULT_RULES, Rules
 
 
 def distinct_transfers(transfers: DataFrame, *columns: str) -> DataFrame:
-    """One row per transfer id, keeping ``columns``; replayed copies are identical."""
+    """One row per transfer id, keeping ``columns``; replayed copies are identical.
+
+    Transfer ids are nearly all distinct, so a map-side partial aggregate would
+    only build large hash tables without reducing the data.  The rows are hash
+    partitioned by transfer id first (AQE sizes the partitions), and the
+    deduplication then runs within each partition without a second shuffle.
+    """
     cols = ["transfer_id", *[c for c in columns if c != "transfer_id"]]
-    return transfers.select(cols).dropDuplicates(["transfer_id"])
+    return transfers.select(cols).repartition("transfer_id").dropDuplicates(["transfer_id"])
 
 
 def signed_amount(rules: Rules = DEFAULT_RULES) -> Column:
     """+amount for a credit, -amount for another non-NULL direction, else 0."""
-    a = F.coalesce(F.col("amount"), F.lit(0))
-    return F.when(credit_test(rules), a).when(debit_test(rules), -a).otherwise(F.lit(0))
+    a = F.coalesce(F.col("amount"), money_zero())
+    return F.when(credit_test(rules), a).when(debit_test(rules), -a).otherwise(money_zero())
 
 
 def fund_monthly_cash_flow(bills, payment_requests, bank_fees, transfers, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per fund and calendar month: reported-account money in and out by when it moved.
 
-    The five sources are unioned into one frame of (fund, month, six measures) and
-    aggregated once; partial aggregation runs on each source before the shuffle.
+    Each source is aggregated to (fund, month) on its own, in its own money type,
+    and the five fund-month aggregates are then combined.  They all arrive
+    hash-partitioned by (fund, month), so the final combination needs no shuffle.
     """
     measures = ["receipts", "transfer_in", "transfer_out", "cleared_outflow", "bank_fees"]
     zero = F.lit(0).cast(SUM_TYPE)
 
     def part(df: DataFrame, ts: str, **vals: Column) -> DataFrame:
-        return df.where(F.col("fund_id").isNotNull()).select(
-            "fund_id",
-            month_start(ts).alias("month"),
-            *[F.coalesce(vals[m], zero).cast(SUM_TYPE).alias(m) if m in vals else zero.alias(m) for m in measures],
+        sums = (
+            df.where(F.col("fund_id").isNotNull())
+            .select("fund_id", month_start(ts).alias("month"), *[v.alias(m) for m, v in vals.items()])
+            .groupBy("fund_id", "month")
+            .agg(*[F.coalesce(F.sum(m), zero).cast(SUM_TYPE).alias(m) for m in vals])
         )
+        return sums.select("fund_id", "month", *[F.col(m) if m in vals else zero.alias(m) for m in measures])
 
     receipts = part(receipt_bills(bills, rules), "settled_at", receipts=F.col("paid_amount"))
     cleared = part(
@@ -57,8 +74,8 @@ def fund_monthly_cash_flow(bills, payment_requests, bank_fees, transfers, rules:
     moved = part(
         moves,
         "moved_at",
-        transfer_in=F.when(credit_test(rules), F.col("amount")),
-        transfer_out=F.when(debit_test(rules), F.col("amount")),
+        transfer_in=F.when(credit_test(rules), F.col("amount")).otherwise(money_zero()),
+        transfer_out=F.when(debit_test(rules), F.col("amount")).otherwise(money_zero()),
     )
     out = (
         receipts.unionByName(cleared)
@@ -138,8 +155,12 @@ def daily_transfer_totals(transfers: DataFrame, rules: Rules = DEFAULT_RULES) ->
         transfers.select("fund_id", F.to_date("moved_at").alias("day"), "direction", "amount")
         .groupBy("fund_id", "day")
         .agg(
-            F.coalesce(F.sum(F.when(credit_test(rules), amount)), F.lit(0)).cast(SUM_TYPE).alias("credit"),
-            F.coalesce(F.sum(F.when(debit_test(rules), amount)), F.lit(0)).cast(SUM_TYPE).alias("debit"),
+            F.sum(F.when(credit_test(rules), F.coalesce(amount, money_zero())).otherwise(money_zero()))
+            .cast(SUM_TYPE)
+            .alias("credit"),
+            F.sum(F.when(debit_test(rules), F.coalesce(amount, money_zero())).otherwise(money_zero()))
+            .cast(SUM_TYPE)
+            .alias("debit"),
             F.count(F.lit(1)).alias("transfers"),
         )
     )

@@ -19,6 +19,15 @@ SUM_TYPE = "decimal(28,2)"
 BALANCE_TYPE = "decimal(38,2)"
 
 
+def money_zero() -> Column:
+    """A zero of the stored money type.
+
+    An untyped 0 would widen decimal(18,2) to decimal(20,2), which no longer fits a
+    long and moves every row onto the slow arbitrary-precision path.
+    """
+    return F.lit(0).cast("decimal(18,2)")
+
+
 def first_bill_due(bills: DataFrame) -> DataFrame:
     """Earliest original due date of each fund's active bills, paid or not."""
     return (
@@ -51,7 +60,9 @@ def outflow_requests(payment_requests: DataFrame, rules: Rules = DEFAULT_RULES)
     """Enabled requests on the reported account type, with value = receivable + bank fee."""
     return payment_requests.where(
         flag_filter("is_enabled", True) & code_filter("account_type", rules.account_type)
-    ).withColumn("value", zero_fill("receivable_amount") + zero_fill("bank_fee"))
+    ).withColumn(
+        "value", F.coalesce(F.col("receivable_amount"), money_zero()) + F.coalesce(F.col("bank_fee"), money_zero())
+    )
 
 
 def request_outflows(payment_requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -67,8 +78,8 @@ def request_outflows(payment_requests: DataFrame, rules: Rules = DEFAULT_RULES)
         outflow_requests(payment_requests, rules)
         .groupBy("fund_id")
         .agg(
-            F.sum(F.when(pending, v).otherwise(F.lit(0))).cast(SUM_TYPE).alias("pending_outflow"),
-            F.sum(F.when(cleared, v).otherwise(F.lit(0))).cast(SUM_TYPE).alias("cleared_outflow"),
+            F.sum(F.when(pending, v).otherwise(F.lit(0).cast("decimal(19,2)"))).cast(SUM_TYPE).alias("pending_outflow"),
+            F.sum(F.when(cleared, v).otherwise(F.lit(0).cast("decimal(19,2)"))).cast(SUM_TYPE).alias("cleared_outflow"),
         )
     )
 
@@ -112,8 +123,8 @@ def transfer_totals(transfers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
         transfers.where(code_filter("account_type", rules.account_type))
         .groupBy("fund_id")
         .agg(
-            F.sum(F.when(credit_test(rules), amount).otherwise(F.lit(0))).cast(SUM_TYPE).alias("transfer_in"),
-            F.sum(F.when(debit_test(rules), amount).otherwise(F.lit(0))).cast(SUM_TYPE).alias("transfer_out"),
+            F.sum(F.when(credit_test(rules), amount).otherwise(money_zero())).cast(SUM_TYPE).alias("transfer_in"),
+            F.sum(F.when(debit_test(rules), amount).otherwise(money_zero())).cast(SUM_TYPE).alias("transfer_out"),
         )
     )
 
@@ -181,7 +192,7 @@ def balance_columns() -> list[Column]:
     """Credit, debit and projected balance from ledger terms; a missing term is 0."""
 
     def z(name: str) -> Column:
-        return F.coalesce(F.col(name), F.lit(0))
+        return zero_fill(name)
 
     credit = (z("receipts") + z("transfer_in")).cast(BALANCE_TYPE)
     debit = (z("pending_outflow") + z("cleared_outflow") + z("bank_fee_total") + z("transfer_out")).cast(

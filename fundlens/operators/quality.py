@@ -88,9 +88,16 @@ def replayed_transfers(transfers: DataFrame) -> DataFrame:
     """Per fund with a replay: delivered rows, distinct transfers and replays.
 
     Counted in two aggregation steps keyed first by (fund, transfer) so that a fund
-    holding a large share of the feed is spread over many tasks.
+    holding a large share of the feed is spread over many tasks.  The rows are hash
+    partitioned by transfer id before the first step, since a map-side partial
+    aggregate over nearly unique keys would not reduce them.
     """
-    per_transfer = transfers.groupBy("fund_id", "transfer_id").agg(F.count(F.lit(1)).alias("copies"))
+    per_transfer = (
+        transfers.select("fund_id", "transfer_id")
+        .repartition("transfer_id")
+        .groupBy("fund_id", "transfer_id")
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
     return (
         per_transfer.groupBy("fund_id")
         .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_transfers"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.predicates import code_filter
 from fundlens.operators.cashflow import daily_transfer_totals
-from fundlens.operators.ledger import credit_test, debit_test
+from fundlens.operators.ledger import credit_test, debit_test, money_zero
 from fundlens.rules import DEFAULT_RULES, Rules
 from fundlens.schemas import SCHEMAS
 from fundlens.sources.storage import path_exists
@@ -122,10 +122,10 @@ def transfer_balance_stream(
     use_rocksdb_state(spark)
     feed = read_transfer_feed(spark, source, pattern, max_files_per_trigger)
     counted = without_replays(feed.where(code_filter("account_type", rules.account_type)))
-    amount = F.coalesce(F.col("amount"), F.lit(0))
+    amount = F.coalesce(F.col("amount"), money_zero())
     totals = counted.groupBy("fund_id").agg(
-        F.sum(F.when(credit_test(rules), amount).otherwise(F.lit(0))).cast("decimal(28,2)").alias("transfer_in"),
-        F.sum(F.when(debit_test(rules), amount).otherwise(F.lit(0))).cast("decimal(28,2)").alias("transfer_out"),
+        F.sum(F.when(credit_test(rules), amount).otherwise(money_zero())).cast("decimal(28,2)").alias("transfer_in"),
+        F.sum(F.when(debit_test(rules), amount).otherwise(money_zero())).cast("decimal(28,2)").alias("transfer_out"),
     )
     query = (
         totals.writeStream.outputMode("update")
