@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlens.functions.expressions import month_start
+from fundlens.functions.expressions import money_sum, month_start
 from fundlens.functions.predicates import code_filter, flag_filter
 from fundlens.operators.ledger import (
     money_zero,
@@ -57,7 +57,7 @@ def fund_monthly_cash_flow(bills, payment_requests, bank_fees, transfers, rules:
             df.where(F.col("fund_id").isNotNull())
             .select("fund_id", month_start(ts).alias("month"), *[v.alias(m) for m, v in vals.items()])
             .groupBy("fund_id", "month")
-            .agg(*[F.coalesce(F.sum(m), zero).cast(SUM_TYPE).alias(m) for m in vals])
+            .agg(*[F.coalesce(money_sum(m), zero).alias(m) for m in vals])
         )
         return sums.select("fund_id", "month", *[F.col(m) if m in vals else zero.alias(m) for m in measures])
 
@@ -102,7 +102,7 @@ def fund_running_balance(transfers: DataFrame, rules: Rules = DEFAULT_RULES) ->
     daily = (
         moves.select("fund_id", F.to_date("moved_at").alias("day"), signed_amount(rules).alias("signed"))
         .groupBy("fund_id", "day")
-        .agg(F.sum("signed").cast(SUM_TYPE).alias("day_net"))
+        .agg(money_sum("signed").alias("day_net"))
     )
     upto = Window.partitionBy("fund_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.withColumn("running_balance", F.sum("day_net").over(upto).cast("decimal(38,2)"))
@@ -130,7 +130,7 @@ def member_payment_summary(bills: DataFrame, members: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("bills"),
             F.count_if(settled).alias("settled_bills"),
-            F.sum(F.when(settled, F.col("paid_amount"))).alias("paid_total"),
+            money_sum(F.when(settled, F.col("paid_amount"))).alias("paid_total"),
             F.max("settled_at").alias("last_settled_at"),
         )
     )
@@ -155,12 +155,12 @@ def daily_transfer_totals(transfers: DataFrame, rules: Rules = DEFAULT_RULES) ->
         transfers.select("fund_id", F.to_date("moved_at").alias("day"), "direction", "amount")
         .groupBy("fund_id", "day")
         .agg(
-            F.sum(F.when(credit_test(rules), F.coalesce(amount, money_zero())).otherwise(money_zero()))
-            .cast(SUM_TYPE)
-            .alias("credit"),
-            F.sum(F.when(debit_test(rules), F.coalesce(amount, money_zero())).otherwise(money_zero()))
-            .cast(SUM_TYPE)
-            .alias("debit"),
+            money_sum(F.when(credit_test(rules), F.coalesce(amount, money_zero())).otherwise(money_zero())).alias(
+                "credit"
+            ),
+            money_sum(F.when(debit_test(rules), F.coalesce(amount, money_zero())).otherwise(money_zero())).alias(
+                "debit"
+            ),
             F.count(F.lit(1)).alias("transfers"),
         )
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.functions.expressions import zero_fill
+from fundlens.functions.expressions import money_sum, zero_fill
 from fundlens.functions.predicates import code_filter, excludes_charge, flag_filter
 from fundlens.rules import DEFAULT_RULES, Rules
 
@@ -52,7 +52,7 @@ def settled_receipts(bills: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     return (
         receipt_bills(bills, rules)
         .groupBy("fund_id")
-        .agg(F.sum("paid_amount").cast(SUM_TYPE).alias("receipts"))
+        .agg(money_sum("paid_amount").alias("receipts"))
     )
 
 
@@ -78,8 +78,8 @@ def request_outflows(payment_requests: DataFrame, rules: Rules = DEFAULT_RULES)
         outflow_requests(payment_requests, rules)
         .groupBy("fund_id")
         .agg(
-            F.sum(F.when(pending, v).otherwise(F.lit(0).cast("decimal(19,2)"))).cast(SUM_TYPE).alias("pending_outflow"),
-            F.sum(F.when(cleared, v).otherwise(F.lit(0).cast("decimal(19,2)"))).cast(SUM_TYPE).alias("cleared_outflow"),
+            money_sum(F.when(pending, v).otherwise(F.lit(0).cast("decimal(19,2)"))).alias("pending_outflow"),
+            money_sum(F.when(cleared, v).otherwise(F.lit(0).cast("decimal(19,2)"))).alias("cleared_outflow"),
         )
     )
 
@@ -98,7 +98,7 @@ def bank_fee_totals(bank_fees: DataFrame, bills: DataFrame, rules: Rules = DEFAU
     return (
         spdx_bank_fees(bank_fees, bills, rules)
         .groupBy("fund_id")
-        .agg(F.sum("amount").cast(SUM_TYPE).alias("bank_fee_total"))
+        .agg(money_sum("amount").alias("bank_fee_total"))
     )
 
 
@@ -123,8 +123,8 @@ def transfer_totals(transfers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
         transfers.where(code_filter("account_type", rules.account_type))
         .groupBy("fund_id")
         .agg(
-            F.sum(F.when(credit_test(rules), amount).otherwise(money_zero())).cast(SUM_TYPE).alias("transfer_in"),
-            F.sum(F.when(debit_test(rules), amount).otherwise(money_zero())).cast(SUM_TYPE).alias("transfer_out"),
+            money_sum(F.when(credit_test(rules), amount).otherwise(money_zero())).alias("transfer_in"),
+            money_sum(F.when(debit_test(rules), amount).otherwise(money_zero())).alias("transfer_out"),
         )
     )
 
@@ -144,7 +144,7 @@ def active_bill_figures(bills: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
         .groupBy("fund_id")
         .agg(
             F.min("original_due_at").alias("first_due_at"),
-            F.sum(F.when(receipt, F.col("paid_amount"))).cast(SUM_TYPE).alias("receipts"),
+            money_sum(F.when(receipt, F.col("paid_amount"))).alias("receipts"),
         )
     )
 

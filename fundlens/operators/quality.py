@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlens.functions.expressions import money_sum
 from fundlens.rules import DEFAULT_RULES, Rules
 from fundlens.sources.catalog import Catalog
 
@@ -131,5 +132,5 @@ def bank_fee_fund_mismatch(bank_fees: DataFrame, bills: DataFrame) -> DataFrame:
         .join(b, "bill_id", "inner")
         .where(~F.col("fee_fund_id").eqNullSafe(F.col("bill_fund_id")))
         .groupBy("bill_id", "fee_fund_id", "bill_fund_id")
-        .agg(F.count(F.lit(1)).alias("fee_rows"), F.sum("amount").cast("decimal(28,2)").alias("amount"))
+        .agg(F.count(F.lit(1)).alias("fee_rows"), money_sum("amount").alias("amount"))
     )

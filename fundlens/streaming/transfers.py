@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlens.functions.expressions import money_sum
 from fundlens.functions.predicates import code_filter
 from fundlens.operators.cashflow import daily_transfer_totals
 from fundlens.operators.ledger import credit_test, debit_test, money_zero
@@ -124,8 +125,8 @@ def transfer_balance_stream(
     counted = without_replays(feed.where(code_filter("account_type", rules.account_type)))
     amount = F.coalesce(F.col("amount"), money_zero())
     totals = counted.groupBy("fund_id").agg(
-        F.sum(F.when(credit_test(rules), amount).otherwise(money_zero())).cast("decimal(28,2)").alias("transfer_in"),
-        F.sum(F.when(debit_test(rules), amount).otherwise(money_zero())).cast("decimal(28,2)").alias("transfer_out"),
+        money_sum(F.when(credit_test(rules), amount).otherwise(money_zero())).alias("transfer_in"),
+        money_sum(F.when(debit_test(rules), amount).otherwise(money_zero())).alias("transfer_out"),
     )
     query = (
         totals.writeStream.outputMode("update")
