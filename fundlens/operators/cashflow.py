@@ -24,15 +24,17 @@ from fundlens.operators.ledger import (
 from fundlens.rules import DEFAULT_RULES, Rules
 
 
-def distinct_transfers(transfers: DataFrame, *columns: str) -> DataFrame:
+def distinct_transfers(transfers: DataFrame, *columns: str | Column) -> DataFrame:
     """One row per transfer id, keeping ``columns``; replayed copies are identical.
 
-    Transfer ids are nearly all distinct, so a map-side partial aggregate would
-    only build large hash tables without reducing the data.  The rows are hash
-    partitioned by transfer id first (AQE sizes the partitions), and the
-    deduplication then runs within each partition without a second shuffle.
+    ``columns`` may be derived expressions: deriving compact values (a day, a
+    signed amount) before deduplicating keeps the shuffle narrow.  Transfer ids are
+    nearly all distinct, so a map-side partial aggregate would only build large
+    hash tables without reducing the data; the rows are hash partitioned by
+    transfer id first (AQE sizes the partitions), and the deduplication then runs
+    within each partition without a second shuffle.
     """
-    cols = ["transfer_id", *[c for c in columns if c != "transfer_id"]]
+    cols = [F.col("transfer_id"), *[F.col(c) if isinstance(c, str) else c for c in columns if not (isinstance(c, str) and c == "transfer_id")]]
     return transfers.select(cols).repartition("transfer_id").dropDuplicates(["transfer_id"])
 
 
@@ -69,14 +71,13 @@ def fund_monthly_cash_flow(bills, payment_requests, bank_fees, transfers, rules:
     )
     fees = part(spdx_bank_fees(bank_fees, bills, rules), "charged_at", bank_fees=F.col("amount"))
     moves = distinct_transfers(
-        transfers.where(code_filter("account_type", rules.account_type)), "fund_id", "direction", "amount", "moved_at"
-    )
-    moved = part(
-        moves,
+        transfers.where(code_filter("account_type", rules.account_type)),
+        "fund_id",
         "moved_at",
-        transfer_in=F.when(credit_test(rules), F.col("amount")).otherwise(money_zero()),
-        transfer_out=F.when(debit_test(rules), F.col("amount")).otherwise(money_zero()),
+        F.when(credit_test(rules), F.col("amount")).otherwise(money_zero()).alias("t_in"),
+        F.when(debit_test(rules), F.col("amount")).otherwise(money_zero()).alias("t_out"),
     )
+    moved = part(moves, "moved_at", transfer_in=F.col("t_in"), transfer_out=F.col("t_out"))
     out = (
         receipts.unionByName(cleared)
         .unionByName(fees)
@@ -97,11 +98,13 @@ def fund_running_balance(transfers: DataFrame, rules: Rules = DEFAULT_RULES) ->
     at most one row per day of each fund even for a fund with a huge feed.
     """
     moves = distinct_transfers(
-        transfers.where(code_filter("account_type", rules.account_type)), "fund_id", "direction", "amount", "moved_at"
+        transfers.where(code_filter("account_type", rules.account_type)),
+        "fund_id",
+        F.to_date("moved_at").alias("day"),
+        signed_amount(rules).alias("signed"),
     )
     daily = (
-        moves.select("fund_id", F.to_date("moved_at").alias("day"), signed_amount(rules).alias("signed"))
-        .groupBy("fund_id", "day")
+        moves.groupBy("fund_id", "day")
         .agg(money_sum("signed").alias("day_net"))
     )
     upto = Window.partitionBy("fund_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)

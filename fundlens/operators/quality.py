@@ -18,14 +18,15 @@ from fundlens.sources.catalog import Catalog
 def _reference_check(name: str, refs: DataFrame, keys: DataFrame) -> DataFrame:
     """Count non-NULL references and those that match no key.
 
-    ``keys`` is reduced to distinct values and joined with a marker column, so the
-    check is one shuffle join whatever the sizes.
+    The match is an ``EXISTS`` subquery, which Spark plans as an existence join:
+    every reference row is kept once with a found flag, so repeated keys neither
+    multiply references nor need a deduplicating shuffle first.
     """
-    k = keys.where(F.col("k").isNotNull()).distinct().withColumn("_hit", F.lit(True))
-    checked = refs.where(F.col("ref").isNotNull()).join(k, refs["ref"] == k["k"], "left")
-    return checked.agg(
+    found = keys.where(F.col("k") == F.col("ref").outer()).exists()
+    flagged = refs.where(F.col("ref").isNotNull()).select(found.alias("found"))
+    return flagged.agg(
         F.count(F.lit(1)).alias("checked"),
-        F.count_if(F.col("_hit").isNull()).alias("dangling"),
+        F.count_if(~F.col("found")).alias("dangling"),
     ).select(F.lit(name).alias("reference"), "checked", "dangling")
 
 
