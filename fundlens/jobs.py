@@ -118,6 +118,11 @@ def fee_pivot(spark: SparkSession, folder: str) -> DataFrame:
     return _fees.fee_pivot(_cat(spark, folder).fund_fees)
 
 
+def funds_with_fee(spark: SparkSession, folder: str) -> DataFrame:
+    c = _cat(spark, folder)
+    return _fees.funds_with_fee(c.funds, c.fund_fees)
+
+
 def fund_fee_ratios(spark: SparkSession, folder: str) -> DataFrame:
     c = _cat(spark, folder)
     return _fees.fund_fee_ratios(c.funds, c.fund_fees)
@@ -184,6 +189,10 @@ def first_bill_due(spark: SparkSession, folder: str) -> DataFrame:
     return _ledger.first_bill_due(_cat(spark, folder).bills)
 
 
+def bills_without_charge(spark: SparkSession, folder: str) -> DataFrame:
+    return _ledger.bills_without_charge(_cat(spark, folder).bills)
+
+
 def receipt_bills(spark: SparkSession, folder: str) -> DataFrame:
     return _ledger.receipt_bills(_cat(spark, folder).bills)
 
@@ -233,6 +242,10 @@ def member_payment_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _cashflow.member_payment_summary(c.bills, c.members)
 
 
+def fund_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return _rollups.fund_metrics(_cat(spark, folder))
+
+
 def franchise_portfolio_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _rollups.franchise_portfolio_summary(_cat(spark, folder))
 

@@ -59,6 +59,11 @@ def current_fee(fund_fees: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     )
 
 
+def funds_with_fee(funds: DataFrame, fund_fees: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Funds joined to the fee in force; funds with no initial or replanned fee drop out."""
+    return funds.select("fund_id", "fund_name", "budget").join(current_fee(fund_fees, rules), "fund_id", "inner")
+
+
 def initial_fee_groups(fund_fees: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Initial-fee entries reduced to (fund, amount, entries); a NULL amount is a group."""
     return (

@@ -37,6 +37,13 @@ def first_bill_due(bills: DataFrame) -> DataFrame:
     )
 
 
+def bills_without_charge(bills: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Bills none of whose charges has the excluding type, whatever their state."""
+    return bills.where(excludes_charge("charge_types", rules.excluded_charge_type)).select(
+        "bill_id", "fund_id", "member_id", "is_active", "account_type", "paid_amount", "settled_at"
+    )
+
+
 def receipt_bills(bills: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Bills whose payment is a receipt: active, settled, on the reported account type
     (exact text) and free of the excluding charge type."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.expressions import member_target, safe_ratio
 from fundlens.functions.predicates import flag_filter
-from fundlens.operators import funds as fundops, ledger, members
+from fundlens.operators import fees, funds as fundops, ledger, members
 from fundlens.plans import reports
 from fundlens.rules import DEFAULT_RULES, Rules
 from fundlens.sources.catalog import Catalog
@@ -92,3 +92,46 @@ def ball_readiness(
         safe_ratio("main_event_members", "member_target").alias("fill_ratio"),
         "projected_balance",
     )
+
+
+def attach_fund_metrics(funds: DataFrame, *metrics: DataFrame) -> DataFrame:
+    """Left-join per-fund metric frames (each one row per fund) onto funds.
+
+    Every metric is already at fund grain, so the joins cannot multiply rows and
+    ledgers never multiply each other.
+    """
+    out = funds
+    for metric in metrics:
+        out = out.join(metric, "fund_id", "left")
+    return out
+
+
+def fund_metrics(cat: Catalog, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every per-fund figure of the reports side by side, for every fund.
+
+    Fees (initial, replanned, in force), first due date, the ledger terms and
+    balance, main-event headcount and active plan value of metric-scope funds.
+    Missing money and counts are 0; a fund without active bills has no first due
+    date.
+    """
+    metric = fundops.metric_scope_funds(cat.funds, cat.franchises, rules)
+    pivot = fees.fee_pivot(cat.fund_fees, rules)
+    in_force = fees.current_fee(cat.fund_fees, rules)
+    terms = ledger.ledger_terms(cat.bills, cat.payment_requests, cat.bank_fees, cat.transfers, rules)
+    headcount = members.main_event_headcount(cat.contracted_events, cat.members, metric, rules)
+    value = members.plan_value_active(cat.members, cat.funds, metric, rules)
+    rows = attach_fund_metrics(cat.funds.select("fund_id", "fund_name"), pivot, in_force, terms, headcount, value)
+    money = "decimal(18,2)"
+    total = "decimal(28,2)"
+    return rows.select(
+        "fund_id",
+        "fund_name",
+        F.coalesce(F.col("initial_fee"), F.lit(0).cast(money)).alias("initial_fee"),
+        F.coalesce(F.col("replanned_fee"), F.lit(0).cast(money)).alias("replanned_fee"),
+        F.coalesce(F.col("current_fee"), F.lit(0).cast(money)).alias("current_fee"),
+        "first_due_at",
+        *[F.coalesce(F.col(n), F.lit(0).cast(total)).alias(n) for n in ledger.LEDGER_TERMS],
+        *ledger.balance_columns(),
+        F.coalesce(F.col("main_event_members"), F.lit(0)).cast("bigint").alias("main_event_members"),
+        F.coalesce(F.col("plan_value_total"), F.lit(0).cast(total)).alias("plan_value_total"),
+    )
