@@ -66,8 +66,8 @@ def ingest_table(spark: SparkSession, raw: DataFrame, name: str, out_dir: str) -
     )
     table_path = f"{out_dir}/tables/{name}"
     quarantine_path = f"{out_dir}/quarantine/{name}"
-    good.write.mode("overwrite").parquet(table_path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    good.write.parquet(table_path)
+    bad.write.parquet(quarantine_path)
     read = raw.count()
     stored = spark.read.parquet(table_path).count()
     quarantined = spark.read.parquet(quarantine_path).count()
@@ -77,6 +77,7 @@ def ingest_table(spark: SparkSession, raw: DataFrame, name: str, out_dir: str) -
 def table_ingest(spark: SparkSession, source_dir: str, out_dir: str, tables=TABLE_NAMES) -> DataFrame:
     """Ingest every raw table of ``source_dir`` (``{name}.parquet``) into ``out_dir``.
 
+    ``out_dir`` must not hold the tables yet: existing data is never replaced.
     Returns one row per table with rows read, stored, quarantined and repeated; the
     last three partition the first.
     """

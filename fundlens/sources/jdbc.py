@@ -76,13 +76,16 @@ def database_snapshot_load(
     relations: Mapping[str, str] | None = None,
     tables=TABLE_NAMES,
 ) -> DataFrame:
-    """Copy each relation into ``out_dir/{name}`` and return rows copied per table."""
+    """Copy each relation into ``out_dir/{name}`` and return rows copied per table.
+
+    ``out_dir`` must not hold the tables yet: existing data is never replaced.
+    """
     splits = splits or {}
     relations = relations or {}
     out = []
     for name in tables:
         df = jdbc_scan(spark, url, name, properties, splits.get(name), relations.get(name))
         path = f"{out_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         out.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(out, "table_name string, rows_copied bigint")

@@ -19,6 +19,8 @@ processing-time trigger.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ from fundlens.operators.cashflow import daily_transfer_totals
 from fundlens.operators.ledger import credit_test, debit_test, money_zero
 from fundlens.rules import DEFAULT_RULES, Rules
 from fundlens.schemas import SCHEMAS
-from fundlens.sources.storage import path_exists
+from fundlens.sources.storage import list_names, touch
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -64,17 +66,38 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def _batch_log_writer(path: str):
-    """A foreachBatch function writing each batch to ``path/batch_id=N``.
+class BatchLog:
+    """An append-only log of micro-batch outputs holding each batch exactly once.
 
-    Rewriting the same batch after a restart replaces that batch's folder, so the
-    log holds every batch exactly once.
+    A batch is written to a fresh attempt folder and then committed by a marker
+    ``_commits/{batch:012d}-{attempt}``.  A batch that a restarted query replays is
+    skipped when a marker for it exists; an attempt stopped before its marker is
+    never read.  Nothing is overwritten or deleted.
     """
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def committed(self) -> dict[int, str]:
+        out: dict[int, str] = {}
+        for name in list_names(self.spark, f"{self.path}/_commits"):
+            batch, _, attempt = name.partition("-")
+            out.setdefault(int(batch), attempt)
+        return out
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        if batch_id in self.committed():
+            return
+        attempt = uuid.uuid4().hex
+        df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(f"{self.path}/data/{attempt}")
+        touch(self.spark, f"{self.path}/_commits/{batch_id:012d}-{attempt}")
 
-    return write
+    def read(self, schema: str) -> DataFrame:
+        paths = [f"{self.path}/data/{a}" for a in self.committed().values()]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 def ingest_transfer_feed(
@@ -128,9 +151,10 @@ def transfer_balance_stream(
         money_sum(F.when(credit_test(rules), amount).otherwise(money_zero())).alias("transfer_in"),
         money_sum(F.when(debit_test(rules), amount).otherwise(money_zero())).alias("transfer_out"),
     )
+    log = BatchLog(spark, table_path)
     query = (
         totals.writeStream.outputMode("update")
-        .foreachBatch(_batch_log_writer(table_path))
+        .foreachBatch(log.write)
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
@@ -142,7 +166,7 @@ def transfer_balance_stream(
 def latest_fund_balances(spark: SparkSession, table_path: str) -> DataFrame:
     """The current per-fund totals from the batch log: the latest row of each fund."""
     schema = "fund_id bigint, transfer_in decimal(28,2), transfer_out decimal(28,2), batch_id bigint"
-    log = spark.read.schema(schema).parquet(table_path) if path_exists(spark, table_path) else spark.createDataFrame([], schema)
+    log = BatchLog(spark, table_path).read(schema)
     latest = log.groupBy("fund_id").agg(
         F.max_by(F.struct("transfer_in", "transfer_out"), F.col("batch_id")).alias("t")
     )
@@ -176,13 +200,13 @@ def daily_transfer_totals_stream(
     feed = without_replays(read_transfer_feed(spark, source, pattern, max_files_per_trigger))
     late_test = F.col("loaded_at") > F.col("moved_at") + F.make_dt_interval(F.lit(max_delay_days))
 
+    late_log, daily_log = BatchLog(spark, late_path), BatchLog(spark, table_path)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            batch.where(late_test).write.mode("overwrite").parquet(f"{late_path}/batch_id={batch_id}")
-            daily_transfer_totals(batch.where(~late_test), rules).write.mode("overwrite").parquet(
-                f"{table_path}/batch_id={batch_id}"
-            )
+            late_log.write(batch.where(late_test), batch_id)
+            daily_log.write(daily_transfer_totals(batch.where(~late_test), rules), batch_id)
         finally:
             batch.unpersist()
 
@@ -197,12 +221,18 @@ def daily_transfer_totals_stream(
     return merged_daily_totals(spark, table_path)
 
 
+def late_transfer_rows(spark: SparkSession, late_path: str) -> DataFrame:
+    """The transfers the daily job set aside as late, one row per transfer."""
+    cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["transfers"].fields)
+    return BatchLog(spark, late_path).read(f"{cols}, batch_id bigint").drop("batch_id")
+
+
 def merged_daily_totals(spark: SparkSession, table_path: str) -> DataFrame:
     """Merge the per-batch daily partial totals into one row per fund and day."""
     schema = "fund_id bigint, day date, credit decimal(28,2), debit decimal(28,2), transfers bigint, batch_id bigint"
-    log = spark.read.schema(schema).parquet(table_path) if path_exists(spark, table_path) else spark.createDataFrame([], schema)
     return (
-        log
+        BatchLog(spark, table_path)
+        .read(schema)
         .groupBy("fund_id", "day")
         .agg(
             F.sum("credit").cast("decimal(28,2)").alias("credit"),

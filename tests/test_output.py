@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
 from fundlens import jobs
 from fundlens.plans import output, reports
 from fundlens.sources.catalog import Catalog
@@ -36,7 +38,9 @@ def test_json_export_round_trips(spark, odd):
         assert _same(back, df), name
     sample = spark.read.text(f"{folder}/fund_profile").first().value
     assert '"COD. FUNDO"' in sample and '"SITUAÇÃO"' in sample
-    again = {r.report: r.rows_written for r in output.report_json_export(cat, folder).collect()}
+    with pytest.raises(Exception):
+        output.report_json_export(cat, folder)
+    again = {r.report: r.rows_written for r in output.report_json_export(cat, folder, replace=True).collect()}
     assert again == counts
 
 
@@ -55,4 +59,15 @@ def test_refresh_is_idempotent(spark, sf001):
     second = {r.report: r.rows_stored for r in output.report_tables_refresh(cat, folder).collect()}
     assert first == second
     for name, build in reports.REPORTS.items():
-        assert _same(spark.read.parquet(f"{folder}/{name}"), build(cat)), name
+        assert _same(output.read_stored_report(spark, folder, name), build(cat)), name
+
+
+def test_refresh_stopped_before_commit_keeps_the_previous_snapshot(spark, tiny, sf001):
+    folder = tempfile.mkdtemp()
+    output.report_tables_refresh(Catalog.parquet(spark, tiny), folder)
+    # a later run that wrote a snapshot but stopped before committing it
+    reports.fund_profile(Catalog.parquet(spark, sf001)).write.parquet(f"{folder}/fund_profile/snapshot=99999999999999999999-x")
+    current = output.read_stored_report(spark, folder, "fund_profile")
+    assert _same(current, reports.fund_profile(Catalog.parquet(spark, tiny)))
+    output.report_tables_refresh(Catalog.parquet(spark, sf001), folder)
+    assert _same(output.read_stored_report(spark, folder, "fund_profile"), reports.fund_profile(Catalog.parquet(spark, sf001)))

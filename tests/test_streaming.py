@@ -77,6 +77,15 @@ def test_daily_stream_sets_late_rows_aside(spark, tiny):
     late = F.col("loaded_at") > F.col("moved_at") + F.expr("INTERVAL 7 DAYS")
     want = daily_transfer_totals(distinct.where(~late))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    side = spark.read.parquet(f"{out}/late").drop("batch_id")
+    side = stream.late_transfer_rows(spark, f"{out}/late")
     assert side.count() == distinct.where(late).count()
     assert side.select("transfer_id").distinct().count() == side.count()
+
+
+def test_batch_log_skips_a_replayed_batch(spark):
+    log = stream.BatchLog(spark, tempfile.mkdtemp())
+    one = spark.createDataFrame([(1,)], "x int")
+    log.write(one, 0)
+    log.write(spark.createDataFrame([(2,)], "x int"), 0)  # a replay of batch 0 after a restart
+    log.write(one, 1)
+    assert sorted((r.x, r.batch_id) for r in log.read("x int, batch_id bigint").collect()) == [(1, 0), (1, 1)]
