@@ -123,22 +123,27 @@ def main_event_enrollments(contracted_events: DataFrame, members: DataFrame) ->
     )
 
 
-def _headcount_members(contracted_events, members, metric_funds, rules) -> DataFrame:
+def _strict_main_event_members(contracted_events, members, metric_funds, rules) -> DataFrame:
+    """(fund, member) rows: strictly eligible members listed in a main event of their
+    own metric-scope fund; repeats are kept."""
     strict = members.where(strict_member(rules)).select("member_id", "fund_id")
-    enrolled = (
+    listed = (
         contracted_events.where(F.col("is_main").eqNullSafe(True))
         .join(metric_funds.select("fund_id"), "fund_id", "left_semi")
         .select("fund_id", F.explode("member_ids").alias("member_id"))
         .where(F.col("member_id").isNotNull())
     )
-    # Distinct (fund, member) pairs first: the shuffle is keyed by member as well as
-    # fund, so a fund with a huge enrolment is spread over many tasks.
-    return enrolled.join(strict, ["member_id", "fund_id"], "left_semi").distinct()
+    return listed.join(strict, ["member_id", "fund_id"], "left_semi")
 
 
 def main_event_headcount(contracted_events, members, metric_funds, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per metric-scope fund: distinct strictly eligible members in a main event."""
-    pairs = _headcount_members(contracted_events, members, metric_funds, rules)
+    """Per metric-scope fund: distinct strictly eligible members in a main event.
+
+    Distinct (fund, member) pairs come first: that step is keyed by member as well
+    as fund, so a fund with a huge enrolment is spread over many tasks; the count
+    per fund is then a partial aggregate.
+    """
+    pairs = _strict_main_event_members(contracted_events, members, metric_funds, rules).distinct()
     return pairs.groupBy("fund_id").agg(F.count(F.lit(1)).alias("main_event_members"))
 
 
@@ -150,14 +155,7 @@ def approx_main_event_headcount(
     Each task keeps one fixed-size sketch per fund and only sketches are shuffled,
     so the cost does not grow with the number of enrolments per fund.
     """
-    strict = members.where(strict_member(rules)).select("member_id", "fund_id")
-    enrolled = (
-        contracted_events.where(F.col("is_main").eqNullSafe(True))
-        .join(metric_funds.select("fund_id"), "fund_id", "left_semi")
-        .select("fund_id", F.explode("member_ids").alias("member_id"))
-        .where(F.col("member_id").isNotNull())
-        .join(strict, ["member_id", "fund_id"], "left_semi")
-    )
+    enrolled = _strict_main_event_members(contracted_events, members, metric_funds, rules)
     return enrolled.groupBy("fund_id").agg(
         F.approx_count_distinct("member_id", rsd).cast("bigint").alias("main_event_members")
     )
