@@ -70,3 +70,21 @@ def test_heavy_hitters_cover_every_fund_over_one_percent(spark, sf001):
     for fund, r in out.items():
         assert abs(r.approx_rows - counts[fund]) <= 0.005 * n
         assert math.isclose(r.share, r.approx_rows / n)
+
+
+def test_heavy_hitters_with_a_hot_fund_and_many_small_ones(spark):
+    # made-up feed: fund 7 holds a third of the rows, 3 and 4 hold 2% each, 2000 funds one row each
+    rows = [(7,)] * 1500 + [(3,)] * 90 + [(4,)] * 90 + [(1000 + i,) for i in range(2000)] + [(5,)] * 20
+    df = spark.createDataFrame(rows, "fund_id bigint").repartition(6)
+    from fundlens.operators.sketches import heavy_hitter_funds
+
+    out = {r.fund_id: r.approx_rows for r in heavy_hitter_funds(df).collect()}
+    assert out == {7: 1500, 3: 90, 4: 90}
+
+
+def test_misra_gries_merge_keeps_frequent_keys():
+    from fundlens.operators.sketches import _misra_gries_merge
+
+    # sums are 1:60, 2:3, 3:4, 4:1, 5:1; the third largest (3) is cut from all
+    merged = _misra_gries_merge({1: 50, 2: 3}, {1: 10, 3: 4, 4: 1, 5: 1}, capacity=2)
+    assert merged == {1: 57, 3: 1}
