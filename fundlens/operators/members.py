@@ -26,11 +26,20 @@ def eligible_members(members: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     )
 
 
+def member_plan_join(members: DataFrame, funds: DataFrame, how: str = "inner") -> DataFrame:
+    """Members with the value of their fund's entry for their plan, by (fund, plan).
+
+    ``how="inner"`` drops members whose plan the fund does not list; ``"left"``
+    keeps them with a NULL value.  A plan listed twice gives the member twice.
+    """
+    return members.join(fund_plans(funds), ["fund_id", "plan_id"], how)
+
+
 def member_plan_values(members: DataFrame, funds: DataFrame) -> DataFrame:
     """Members priced by their fund's entry for their plan; unmatched members drop out."""
-    return members.select("member_id", "fund_id", "plan_id").join(
-        fund_plans(funds), ["fund_id", "plan_id"], "inner"
-    ).select("member_id", "fund_id", "plan_id", "plan_value")
+    return member_plan_join(members.select("member_id", "fund_id", "plan_id"), funds, "inner").select(
+        "member_id", "fund_id", "plan_id", "plan_value"
+    )
 
 
 def _members_by_plan(members: DataFrame, rules: Rules) -> DataFrame:

@@ -217,3 +217,13 @@ def test_page_arguments_are_checked(spark, tiny):
     with pytest.raises(ValueError):
         jobs.fund_profile_page(spark, tiny, offset=-5)
     assert jobs.fund_profile_page(spark, tiny, limit=0).count() == 0
+
+
+def test_member_plan_join_inner_and_left(spark):
+    fund_rows = [{"fund_id": 1, "franchise_id": 1, "plans": [(1, money(10)), (2, None)]}]
+    mem = [{"member_id": i, "fund_id": 1, "plan_id": p, "joined_at": ts("2024-01-01")} for i, p in ((1, 1), (2, 2), (3, 9))]
+    funds_df, members_df = table(spark, "funds", fund_rows), table(spark, "members", mem)
+    inner = rows(members.member_plan_join(members_df, funds_df), "member_id", "plan_value")
+    left = rows(members.member_plan_join(members_df, funds_df, "left"), "member_id", "plan_value")
+    assert inner == [(1, money(10)), (2, None)]
+    assert left == [(1, money(10)), (2, None), (3, None)]
