@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.functions.expressions import money_sum, zero_fill
-from fundlens.functions.predicates import code_filter, excludes_charge, flag_filter
+from fundlens.functions.predicates import code_filter, excludes_charge, flag_filter, milestone_filter
 from fundlens.rules import DEFAULT_RULES, Rules
 
 SUM_TYPE = "decimal(28,2)"
@@ -50,7 +50,7 @@ def receipt_bills(bills: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return bills.where(
         flag_filter("is_active", True)
         & code_filter("account_type", rules.account_type)
-        & F.col("settled_at").isNotNull()
+        & milestone_filter("settled_at")
         & excludes_charge("charge_types", rules.excluded_charge_type)
     ).select("bill_id", "fund_id", "paid_amount", "settled_at")
 
@@ -78,8 +78,8 @@ def request_outflows(payment_requests: DataFrame, rules: Rules = DEFAULT_RULES)
     A cleared request counts whether or not it was approved; one with neither
     milestone counts nowhere.  A NULL fund id forms its own row.
     """
-    cleared = F.col("cleared_at").isNotNull()
-    pending = F.col("cleared_at").isNull() & F.col("third_approved_at").isNotNull()
+    cleared = milestone_filter("cleared_at")
+    pending = milestone_filter("cleared_at", reached=False) & milestone_filter("third_approved_at")
     v = F.col("value")
     return (
         outflow_requests(payment_requests, rules)
@@ -143,7 +143,7 @@ def active_bill_figures(bills: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     """
     receipt = (
         code_filter("account_type", rules.account_type)
-        & F.col("settled_at").isNotNull()
+        & milestone_filter("settled_at")
         & excludes_charge("charge_types", rules.excluded_charge_type)
     )
     return (
