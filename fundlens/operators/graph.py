@@ -5,8 +5,7 @@ list is turned into a star around the smallest id it names (including the fund
 itself), which has the same components as linking the fund to every listed id
 but needs only one edge per listed id.  Components are then found by rounds of
 min-hooking and pointer jumping, entirely in DataFrames; each round's labels are
-checkpointed so that lineage stays short and a lost executor only recomputes one
-round.
+stored so that lineage stays short and a lost executor only recomputes one round.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.sources.storage import checkpoint_root
+from fundlens.sources.storage import stored
 
 
 def related_fund_ids(funds: DataFrame) -> DataFrame:
@@ -42,41 +41,38 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``vertices`` has column ``v``; ``edges`` has columns ``a`` and ``b``.  Vertices
     sharing a label form a group.  Each round every group whose edges reach a group
-    with a smaller label is relabelled to the smallest such label (min-hooking),
-    and then every vertex jumps to its label's own label (pointer jumping).  A chain
-    of groups collapses by halves, so the number of rounds grows with the logarithm
-    of the component diameter, not with the diameter.  Each round's labels are
-    checkpointed to the session's checkpoint folder: the plan of the next round
-    starts from stored data, and a lost executor recomputes at most one round.
+    with a smaller label hooks onto the smallest such label, and hooks onto hooked
+    groups are followed one step further, so a chain of groups collapses by halves
+    and the rounds grow with the logarithm of the component diameter.
+
+    Each round's tables are stored: a lost executor recomputes at most one round,
+    and joins on a label that most vertices share are joins of plain scans, which
+    adaptive execution splits.
     """
-    spark = vertices.sparkSession
-    checkpoint_root(spark)
-    both = (
+    both = stored(
         edges.select("a", "b")
         .unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         .where(F.col("a") != F.col("b"))
-        .distinct()
-        .checkpoint()
+        .distinct(),
+        "components",
     )
-    labels = vertices.select("v").distinct().withColumn("label", F.col("v")).checkpoint()
+    labels = stored(vertices.select("v").distinct().withColumn("label", F.col("v")), "components")
     while True:
-        ends = both.join(labels.withColumnRenamed("v", "a").withColumnRenamed("label", "la"), "a").join(
-            labels.withColumnRenamed("v", "b").withColumnRenamed("label", "lb"), "b"
-        )
-        hooks = ends.where(F.col("lb") < F.col("la")).groupBy("la").agg(F.min("lb").alias("hook"))
-        hooked = labels.join(hooks, labels["label"] == hooks["la"], "left").select(
-            "v", F.col("label").alias("old"), F.coalesce(F.col("hook"), F.col("label")).alias("label")
+        ends = both.join(labels.select(F.col("v").alias("a"), F.col("label").alias("la")), "a").join(
+            labels.select(F.col("v").alias("b"), F.col("label").alias("lb")), "b"
         )
-        target = hooked.select(F.col("v").alias("label"), F.col("label").alias("jump"))
-        jumped = (
-            hooked.join(target, "label", "left")
-            .select("v", "old", F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label"))).alias("label"))
-            .checkpoint()
+        hooks = stored(
+            ends.where(F.col("lb") < F.col("la")).groupBy("la").agg(F.min("lb").alias("hook")), "components"
         )
-        changed = jumped.where(F.col("label") != F.col("old")).count()
-        labels = jumped.select("v", "label")
-        if changed == 0:
+        if hooks.isEmpty():
             return labels
+        onward = hooks.select(F.col("la").alias("hook"), F.col("hook").alias("jump"))
+        jumps = hooks.join(onward, "hook", "left").select(
+            F.col("la").alias("label"), F.coalesce("jump", "hook").alias("to")
+        )
+        labels = stored(
+            labels.join(jumps, "label", "left").select("v", F.coalesce("to", "label").alias("label")), "components"
+        )
 
 
 def related_fund_components(funds: DataFrame) -> DataFrame:

@@ -8,11 +8,10 @@ created for the session when it is unset.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _configured_dir(spark: SparkSession) -> str | None:
@@ -30,7 +29,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(found)
         return found.rstrip("/")
     master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if master != "local" and not master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="fundlens-checkpoints-")
     spark.conf.set("spark.checkpoint.dir", folder)
@@ -40,13 +39,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the checkpoint root."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    path = f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+    hpath, fs = _fs(spark, path)
+    fs.mkdirs(hpath)
     return path
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as a table under the checkpoint root and read it back.
+
+    Later plans start from the stored rows, so a lost executor costs no more than
+    the tasks it ran, and the table can be joined as a plain scan, which lets
+    adaptive execution split its skewed keys.  The table stays until the checkpoint
+    folder is cleaned, because lazy results may still read it.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder (a table written as many files) rather than a file."""
     jvm = spark.sparkContext._jvm
