@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
@@ -56,7 +57,7 @@ def _encoded(ranks: bytes, texts: list[str | None]) -> pa.Array:
 def _parts(column: pa.Array, size: int = 4 << 20) -> Iterator[tuple[int, int]]:
     """Ranges of rows with about ``size`` bytes of text each."""
     start, total = 0, 0
-    for i, n in enumerate(pa.compute.binary_length(column).to_pylist()):
+    for i, n in enumerate(pc.binary_length(column).to_pylist()):
         total += n or 0
         if total >= size:
             yield start, i + 1
