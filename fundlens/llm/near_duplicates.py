@@ -7,18 +7,21 @@ closer they are in edits.  Texts that share a signature are compared by an align
 that only looks as far off the diagonal as the least similarity allows.
 
 Copies are reduced to one text first.  Of the texts with one signature each is
-compared with a few of them, the hubs, and only texts not yet in one class with the
-others are compared one by one, so a large class costs no more than its size.
+compared with a few of them, the hubs.  Where that leaves several classes, texts of
+different classes are compared if they share two signatures: each text with two members
+of every other class, drawn anew for each such pair of signatures.  So neither large
+classes nor a passage that many unlike texts hold lead to comparing all texts in pairs.
 """
 
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.llm.words import gram_hashes, mixed, word_hashes
@@ -29,6 +32,8 @@ from fundlens.sources.storage import stored
 RUN, SIMILAR = 5, 0.8
 #: Signatures of a text, and the runs in each; texts of up to SMALL runs have signatures of SMALL_ROWS too.
 SIGNATURES, ROWS, SMALL, SMALL_ROWS = 28, 5, 10, 2
+#: Signatures after each one that it is paired with, for texts that their hubs did not settle.
+PAIRED = 8
 
 _SEEDS = np.random.default_rng(5).integers(1, 2**63, SIGNATURES, dtype=np.uint64) | np.uint64(1)
 
@@ -72,41 +77,25 @@ def _least(values: np.ndarray, n: int) -> np.ndarray:
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
     """The share of runs of words that an alignment of two texts has in common; 0 below ``SIMILAR``.
 
-    The runs are aligned with the fewest insertions and deletions, diagonal by diagonal
-    away from the main one.  ``SIMILAR`` bounds the edits, and so the band.
+    ``SIMILAR`` bounds the insertions and deletions between the texts, so only runs that
+    stand at most that far apart can be aligned.  As labelled runs are unique in a text,
+    the best alignment in this band is the longest chain of equal runs in rising order.
     """
     total = len(a) + len(b)
-    most = int(total * (1 - SIMILAR) / (1 + SIMILAR) + 1e-9)
-    if abs(len(a) - len(b)) > most or 2 * len(np.intersect1d(a, b)) < total - most:
+    band = int(total * (1 - SIMILAR) / (1 + SIMILAR) + 1e-9)
+    if abs(len(a) - len(b)) > band:
         return 0.0
-    edits = _edits(a, b, most)
-    return 0.0 if edits is None else (total - edits) / (total + edits)
-
-
-def _edits(a: np.ndarray, b: np.ndarray, most: int) -> int | None:
-    """Insertions and deletions between two sequences, or None if over ``most``."""
-    differs: dict[int, np.ndarray] = {}  # by diagonal, where the sequences differ on it
-
-    def run_on(x: int, k: int) -> int:
-        if k not in differs:
-            low = max(0, k)
-            n = min(len(a) - low, len(b) - low + k)
-            differs[k] = np.append(np.flatnonzero(a[low : low + n] != b[low - k : low - k + n]) + low, low + n)
-        stops = differs[k]
-        return int(stops[min(np.searchsorted(stops, x), len(stops) - 1)])
-
-    goal = len(a) - len(b)
-    reached = {1: 0}
-    for edits in range(most + 1):
-        for k in range(-edits, edits + 1, 2):
-            down = k == -edits or (k != edits and reached.get(k - 1, -1) < reached.get(k + 1, -1))
-            x = reached.get(k + 1, -1) if down else reached.get(k - 1, -1) + 1
-            if x < 0 or x > len(a) or x - k > len(b) or x - k < 0:
-                continue
-            reached[k] = run_on(x, k) if x < len(a) and x - k < len(b) else x
-            if k == goal and reached[k] >= len(a):
-                return edits
-    return None
+    _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    near = np.abs(at_a - at_b) <= band
+    at_b = at_b[near][np.argsort(at_a[near])]
+    shared = len(at_b)
+    if 2 * shared >= total - band and (np.diff(at_b) < 0).any():
+        ends: list[int] = []  # of the chains of each length, the smallest last place
+        for place in at_b.tolist():
+            i = bisect_left(ends, place)
+            ends[i : i + 1] = [place]
+        shared = len(ends)
+    return shared / (total - shared) if 2 * shared >= total - band else 0.0
 
 
 def _sketched(documents: DataFrame) -> DataFrame:
@@ -147,6 +136,24 @@ def _similar(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     return stored(both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"), "near_duplicates")
 
 
+def _pairs_of(signatures: str) -> Column:
+    """Hashes of each signature with each of the next few, as keys that only closer texts share."""
+    values = F.col(signatures)
+    after = F.sequence(F.lit(1), F.lit(PAIRED))
+
+    def with_next(d: Column) -> Column:
+        return F.transform(values, lambda x, i: F.xxhash64(x, F.element_at(values, (i + d) % F.size(values) + 1)))
+
+    return F.array_distinct(F.flatten(F.transform(after, with_next)))
+
+
+def _in_several_classes(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in more than one class."""
+    rows = stored(rows, "near_duplicates")
+    keys = rows.groupBy(key).agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    return stored(rows.join(stored(keys.select(key), "near_duplicates"), key), "near_duplicates")
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """(doc_id, class_id) for each row: the smallest id among the document's near-duplicates.
 
@@ -177,18 +184,24 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     vertices = shared.select(F.col("doc_id").alias("v"))
     labels = connected_components(vertices, links)
 
-    open_rows = stored(
-        shared.select("signature", "doc_id", "runs").join(labels.withColumnRenamed("v", "doc_id"), "doc_id"), "near_duplicates"
-    )
-    split = stored(
-        open_rows.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("signature"),
+    found = labels.select(F.col("v").alias("doc_id"), "label")
+    split = _in_several_classes(shared.select("signature", "doc_id").join(found, "doc_id"), "signature")
+    open_ids = split.select("doc_id", "label").distinct()
+    keys = F.explode(_pairs_of("signatures")).alias("key")
+    left = _in_several_classes(own.join(open_ids, "doc_id").select("doc_id", "label", "runs", keys), "key")
+    drawn = F.struct(F.xxhash64("key", "doc_id").alias("h"), "doc_id", "runs")
+    speakers = stored(
+        left.groupBy("key", F.col("label").alias("other_label"))
+        .agg(F.array_distinct(F.array(F.min(drawn), F.max(drawn))).alias("drawn"))
+        .select("key", "other_label", F.inline("drawn").alias("h", "other", "other_runs")),
         "near_duplicates",
     )
-    left = stored(open_rows.join(split, "signature"), "near_duplicates")
-    a, b = left.alias("a"), left.alias("b")
-    close = (F.col("a.runs") >= SIMILAR * F.col("b.runs")) & (F.col("b.runs") >= SIMILAR * F.col("a.runs"))
-    apart = (F.col("a.signature") == F.col("b.signature")) & (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.label") != F.col("b.label"))
-    rest = a.join(b, apart & close).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
+    close = (F.col("runs") >= SIMILAR * F.col("other_runs")) & (F.col("other_runs") >= SIMILAR * F.col("runs"))
+    rest = (
+        left.join(speakers, (left["key"] == speakers["key"]) & (F.col("label") != F.col("other_label")) & close)
+        .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
+        .distinct()
+    )
     more = _similar(stored(rest.join(pairs, ["a", "b"], "left_anti"), "near_duplicates"), documents)
     if not more.isEmpty():
         labels = connected_components(vertices, links.unionByName(more))
