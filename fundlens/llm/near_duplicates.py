@@ -8,9 +8,9 @@ that only looks as far off the diagonal as the least similarity allows.
 
 Copies are reduced to one text first.  Of the texts with one signature each is
 compared with a few of them, the hubs.  Where that leaves several classes, texts of
-different classes are compared if they share two signatures: each text with two members
-of every other class, drawn anew for each such pair of signatures.  So neither large
-classes nor a passage that many unlike texts hold lead to comparing all texts in pairs.
+different classes are compared if they also share one of their rarest runs, as all
+similar texts do.  So neither a large class nor a passage that many unlike texts hold
+leads to comparing all of them in pairs.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.llm.words import gram_hashes, mixed, word_hashes
@@ -32,8 +32,6 @@ from fundlens.sources.storage import stored
 RUN, SIMILAR = 5, 0.8
 #: Signatures of a text, and the runs in each; texts of up to SMALL runs have signatures of SMALL_ROWS too.
 SIGNATURES, ROWS, SMALL, SMALL_ROWS = 28, 5, 10, 2
-#: Signatures after each one that it is paired with, for texts that their hubs did not settle.
-PAIRED = 8
 
 _SEEDS = np.random.default_rng(5).integers(1, 2**63, SIGNATURES, dtype=np.uint64) | np.uint64(1)
 
@@ -136,15 +134,39 @@ def _similar(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     return stored(both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"), "near_duplicates")
 
 
-def _pairs_of(signatures: str) -> Column:
-    """Hashes of each signature with each of the next few, as keys that only closer texts share."""
-    values = F.col(signatures)
-    after = F.sequence(F.lit(1), F.lit(PAIRED))
+def _sharing_rare_runs(documents: DataFrame) -> DataFrame:
+    """Pairs (a, b) of texts with different ``label`` that may be similar.
 
-    def with_next(d: Column) -> Column:
-        return F.transform(values, lambda x, i: F.xxhash64(x, F.element_at(values, (i + d) % F.size(values) + 1)))
+    With every text's runs in one order, from rare to common, similar texts share one of
+    their first runs: of n runs at most n - SIMILAR * n are not in the other text.  For
+    each such run a text is paired with up to two members of every other class, drawn
+    anew for each run, so the pairs grow with the texts and not with their square.
+    """
 
-    return F.array_distinct(F.flatten(F.transform(after, with_next)))
+    def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = [labelled_runs(words).view(np.int64) for words in word_hashes(batch.column(2))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(runs, pa.list_(pa.int64()))], ["doc_id", "label", "runs"])
+
+    texts = documents.select("doc_id", "label", "text").mapInArrow(runs_of, "doc_id long, label long, runs array<long>")
+    runs = stored(texts.select("doc_id", "label", F.size("runs").alias("n"), F.explode("runs").alias("run")), "near_duplicates")
+    common = stored(runs.groupBy("run").count(), "near_duplicates")
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("count", "run"))
+    first = runs.join(common, "run").withColumn("place", place).where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * SIMILAR - 1e-9) + 1)
+    first = _in_several_classes(first.where("count > 1").select("doc_id", "label", "n", "run"), "run")
+    drawn = F.struct(F.xxhash64("run", "doc_id").alias("h"), F.col("doc_id").alias("other"), F.col("n").alias("other_n"))
+    members = stored(
+        first.groupBy("run", F.col("label").alias("other_label"))
+        .agg(F.array_distinct(F.array(F.min(drawn), F.max(drawn))).alias("drawn"))
+        .select("run", "other_label", F.inline("drawn")),
+        "near_duplicates",
+    )
+    close = (F.col("n") >= SIMILAR * F.col("other_n")) & (F.col("other_n") >= SIMILAR * F.col("n"))
+    return (
+        first.join(members, (first["run"] == members["run"]) & (F.col("label") != F.col("other_label")) & close)
+        .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
+        .distinct()
+    )
 
 
 def _in_several_classes(rows: DataFrame, key: str) -> DataFrame:
@@ -187,21 +209,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     found = labels.select(F.col("v").alias("doc_id"), "label")
     split = _in_several_classes(shared.select("signature", "doc_id").join(found, "doc_id"), "signature")
     open_ids = split.select("doc_id", "label").distinct()
-    keys = F.explode(_pairs_of("signatures")).alias("key")
-    left = _in_several_classes(own.join(open_ids, "doc_id").select("doc_id", "label", "runs", keys), "key")
-    drawn = F.struct(F.xxhash64("key", "doc_id").alias("h"), "doc_id", "runs")
-    speakers = stored(
-        left.groupBy("key", F.col("label").alias("other_label"))
-        .agg(F.array_distinct(F.array(F.min(drawn), F.max(drawn))).alias("drawn"))
-        .select("key", "other_label", F.inline("drawn").alias("h", "other", "other_runs")),
-        "near_duplicates",
-    )
-    close = (F.col("runs") >= SIMILAR * F.col("other_runs")) & (F.col("other_runs") >= SIMILAR * F.col("runs"))
-    rest = (
-        left.join(speakers, (left["key"] == speakers["key"]) & (F.col("label") != F.col("other_label")) & close)
-        .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
-        .distinct()
-    )
+    rest = _sharing_rare_runs(documents.join(stored(open_ids, "near_duplicates"), "doc_id"))
     more = _similar(stored(rest.join(pairs, ["a", "b"], "left_anti"), "near_duplicates"), documents)
     if not more.isEmpty():
         labels = connected_components(vertices, links.unionByName(more))
