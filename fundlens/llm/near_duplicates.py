@@ -139,8 +139,8 @@ def _sharing_rare_runs(documents: DataFrame) -> DataFrame:
 
     With every text's runs in one order, from rare to common, similar texts share one of
     their first runs: of n runs at most n - SIMILAR * n are not in the other text.  For
-    each such run a text is paired with up to two members of every other class, drawn
-    anew for each run, so the pairs grow with the texts and not with their square.
+    each such run a text is paired with two of the texts that share it, drawn anew for
+    each run, so the pairs grow with the texts and not with their square.
     """
 
     def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,11 +154,14 @@ def _sharing_rare_runs(documents: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("count", "run"))
     first = runs.join(common, "run").withColumn("place", place).where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * SIMILAR - 1e-9) + 1)
     first = _in_several_classes(first.where("count > 1").select("doc_id", "label", "n", "run"), "run")
-    drawn = F.struct(F.xxhash64("run", "doc_id").alias("h"), F.col("doc_id").alias("other"), F.col("n").alias("other_n"))
+    drawn = F.struct(
+        F.xxhash64("run", "doc_id").alias("h"),
+        F.col("doc_id").alias("other"),
+        F.col("label").alias("other_label"),
+        F.col("n").alias("other_n"),
+    )
     members = stored(
-        first.groupBy("run", F.col("label").alias("other_label"))
-        .agg(F.array_distinct(F.array(F.min(drawn), F.max(drawn))).alias("drawn"))
-        .select("run", "other_label", F.inline("drawn")),
+        first.groupBy("run").agg(F.min(drawn).alias("a"), F.max(drawn).alias("b")).select("run", F.inline(F.array("a", "b"))),
         "near_duplicates",
     )
     close = (F.col("n") >= SIMILAR * F.col("other_n")) & (F.col("other_n") >= SIMILAR * F.col("n"))
