@@ -195,15 +195,21 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     own = rows.where(F.size("signatures") > 0).join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     member = own.select(F.explode("signatures").alias("signature"), "doc_id", "runs")
-    hashed = F.struct(F.xxhash64("doc_id").alias("h"), "doc_id")
+    text = F.struct("doc_id", "runs")
+    hashed = F.struct(F.xxhash64("doc_id").alias("h"), "doc_id", "runs")
     hubs = stored(
         member.groupBy("signature")
-        .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min(hashed)["doc_id"].alias("any"))
-        .where("low < high"),
+        .agg(F.min(text).alias("low"), F.max(text).alias("high"), F.min(hashed).alias("any"))
+        .where("low.doc_id < high.doc_id")
+        .select("signature", F.array("low", "high", F.struct("any.doc_id", "any.runs")).alias("hubs")),
         "near_duplicates",
     )
     shared = stored(member.join(hubs, "signature"), "near_duplicates")
-    near = shared.select("doc_id", F.explode(F.array("low", "high", "any")).alias("hub")).where("doc_id != hub")
+    near = shared.select("doc_id", "runs", F.inline("hubs").alias("hub", "hub_runs")).where(
+        (F.col("doc_id") != F.col("hub"))
+        & (F.col("runs") >= SIMILAR * F.col("hub_runs"))
+        & (F.col("hub_runs") >= SIMILAR * F.col("runs"))
+    )
     pairs = stored(near.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct(), "near_duplicates")
     links = _similar(pairs, documents)
     vertices = shared.select(F.col("doc_id").alias("v"))
