@@ -43,15 +43,8 @@ def effective_contract_date(contract_at="contract_at", registered_at="registered
 
 
 def money_sum(value: str | Column, as_type: str = "decimal(28,2)") -> Column:
-    """Exact sum of two-decimal money, returned as ``as_type``; NULL if all are NULL.
-
-    The sum runs over whole cents in a 64-bit integer, which Spark aggregates far
-    faster than a wide decimal buffer.  Money carries exactly two decimals, so the
-    cents are exact; under ANSI mode an overflow raises an error instead of
-    returning a wrong total.
-    """
-    cents = (_c(value) * F.lit(100)).cast("bigint")
-    return (F.sum(cents).cast("decimal(38,0)") * F.lit(0.01).cast("decimal(3,2)")).cast(as_type)
+    """Exact sum of two-decimal money, returned as ``as_type``; NULL if all are NULL."""
+    return F.sum(_c(value)).cast(as_type)
 
 
 def zero_fill(value: str | Column) -> Column:
