@@ -9,6 +9,8 @@ return what they stored.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlens.operators import (
@@ -16,6 +18,7 @@ from fundlens.operators import (
     fees as _fees,
     funds as _funds,
     graph as _graph,
+    history as _history,
     ledger as _ledger,
     members as _members,
     payments as _payments,
@@ -233,8 +236,19 @@ def fund_running_balance(spark: SparkSession, folder: str) -> DataFrame:
     return _cashflow.fund_running_balance(_cat(spark, folder).transfers)
 
 
-def overdue_bills(spark: SparkSession, folder: str) -> DataFrame:
-    return _cashflow.overdue_bills(_cat(spark, folder).bills)
+def overdue_bills(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
+    return _cashflow.overdue_bills(_cat(spark, folder).bills, as_of)
+
+
+def fund_collection_rate(spark: SparkSession, folder: str) -> DataFrame:
+    c = _cat(spark, folder)
+    return _cashflow.fund_collection_rate(c.bills, c.bill_amounts)
+
+
+def fund_projected_cash_flow(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
+    c = _cat(spark, folder)
+    balance = _ledger.fund_balance(c.funds, c.bills, c.payment_requests, c.bank_fees, c.transfers)
+    return _cashflow.fund_projected_cash_flow(c.funds, c.bills, c.bill_amounts, balance, as_of)
 
 
 def member_payment_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,8 +276,21 @@ def funds_missing_first_bill(spark: SparkSession, folder: str) -> DataFrame:
     return _rollups.funds_missing_first_bill(_cat(spark, folder))
 
 
-def ball_readiness(spark: SparkSession, folder: str) -> DataFrame:
-    return _rollups.ball_readiness(_cat(spark, folder))
+def ball_readiness(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
+    return _rollups.ball_readiness(_cat(spark, folder), as_of)
+
+
+# Status histories ------------------------------------------------------------------------
+
+
+def member_churn(spark: SparkSession, folder: str) -> DataFrame:
+    c = _cat(spark, folder)
+    return _history.member_churn(c.members, c.member_status_changes)
+
+
+def fund_rescission_survival(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
+    c = _cat(spark, folder)
+    return _history.fund_rescission_survival(c.funds, c.fund_status_changes, as_of)
 
 
 # Payment requests ------------------------------------------------------------------------
@@ -301,6 +328,15 @@ def supplier_fee_payment_totals(spark: SparkSession, folder: str) -> DataFrame:
     return _payments.supplier_fee_payment_totals(_reports.fee_payments(_cat(spark, folder)))
 
 
+def fee_payment_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    return _payments.fee_payment_timeline(_reports.fee_payments(_cat(spark, folder)))
+
+
+def supplier_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    c = _cat(spark, folder)
+    return _payments.supplier_concentration(c.payment_requests, c.funds, c.suppliers)
+
+
 def top_suppliers_by_payable(spark: SparkSession, folder: str) -> DataFrame:
     c = _cat(spark, folder)
     return _payments.top_suppliers_by_payable(c.payment_requests, c.suppliers)
@@ -393,12 +429,12 @@ def daily_transfer_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def report_json_export(spark: SparkSession, folder: str) -> DataFrame:
-    return _output.report_json_export(_cat(spark, folder), run_folder(spark, "report_json_export"))
+def report_json_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return _output.report_json_export(_cat(spark, folder), out or run_folder(spark, "report_json_export"))
 
 
-def report_tables_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    return _output.report_tables_refresh(_cat(spark, folder), run_folder(spark, "report_tables_refresh"))
+def report_tables_refresh(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return _output.report_tables_refresh(_cat(spark, folder), out or run_folder(spark, "report_tables_refresh"))
 
 
 # Predictive jobs -------------------------------------------------------------------------------

@@ -7,14 +7,17 @@ transfer id carries as little as possible.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlens.functions.expressions import money_sum, month_start
+from fundlens.functions.expressions import money_sum, month_start, safe_ratio
 from fundlens.functions.predicates import code_filter, flag_filter
 from fundlens.operators.ledger import (
     money_zero,
     SUM_TYPE,
+    collectable_bills,
     credit_test,
     debit_test,
     outflow_requests,
@@ -111,9 +114,74 @@ def fund_running_balance(transfers: DataFrame, rules: Rules = DEFAULT_RULES) ->
     return daily.withColumn("running_balance", F.sum("day_net").over(upto).cast("decimal(38,2)"))
 
 
-def overdue_bills(bills: DataFrame, as_of=DEFAULT_RULES.as_of) -> DataFrame:
+def fund_collection_rate(bills: DataFrame, bill_amounts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per fund and month due: what was billed and what of it was paid, whenever that was.
+
+    Bills without a billed amount are counted apart and left out of both sums.
+    """
+    rows = collectable_bills(bills, rules).join(bill_amounts, "bill_id", "left")
+    priced = F.col("billed_amount").isNotNull()
+    zero = F.lit(0).cast(SUM_TYPE)
+    return (
+        rows.groupBy("fund_id", month_start("original_due_at").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("bills"),
+            F.count_if(~priced).alias("unpriced_bills"),
+            F.coalesce(money_sum("billed_amount"), zero).alias("billed_total"),
+            F.coalesce(money_sum(F.when(priced & F.col("settled_at").isNotNull(), F.col("paid_amount"))), zero).alias("settled_total"),
+        )
+        .withColumn("collection_rate", safe_ratio("settled_total", "billed_total"))
+    )
+
+
+def fund_projected_cash_flow(
+    funds: DataFrame,
+    bills: DataFrame,
+    bill_amounts: DataFrame,
+    fund_balance: DataFrame,
+    as_of: _dt.datetime | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Each fund's balance month by month if its bills due from ``as_of`` on are paid in full and on time.
+
+    Every fund has a row for the month of ``as_of``, and one for each later month in
+    which such a bill falls due.  Overdue bills are not expected to bring in anything.
+    """
+    start = F.lit(as_of or rules.as_of).cast("timestamp_ntz")
+    expected = (
+        collectable_bills(bills, rules)
+        .where(F.col("settled_at").isNull() & (F.col("original_due_at") >= start))
+        .join(bill_amounts, "bill_id", "left")
+        .groupBy("fund_id", month_start("original_due_at").alias("month"))
+        .agg(F.count(F.lit(1)).alias("n"), money_sum("billed_amount").alias("receipts"))
+    )
+    this_month = funds.select("fund_id", month_start(start).alias("month"), F.lit(0).alias("n"), F.lit(0).cast(SUM_TYPE).alias("receipts"))
+    months = (
+        this_month.unionByName(expected)
+        .groupBy("fund_id", "month")
+        .agg(F.sum("n").alias("expected_bills"), F.coalesce(F.sum("receipts"), F.lit(0)).cast(SUM_TYPE).alias("expected_receipts"))
+    )
+    so_far = F.sum("expected_receipts").over(Window.partitionBy("fund_id").orderBy("month"))
+    closing = (F.col("projected_balance") + so_far).cast("decimal(38,2)")
+    return (
+        months.join(funds.select("fund_id", "ball_at"), "fund_id")
+        .join(fund_balance.select("fund_id", "projected_balance"), "fund_id")
+        .withColumn("closing_balance", closing)
+        .select(
+            "fund_id",
+            "month",
+            "expected_bills",
+            (F.col("closing_balance") - F.col("expected_receipts")).cast("decimal(38,2)").alias("opening_balance"),
+            "expected_receipts",
+            "closing_balance",
+            F.coalesce(F.col("month").cast("timestamp_ntz") > F.col("ball_at"), F.lit(False)).alias("after_ball"),
+        )
+    )
+
+
+def overdue_bills(bills: DataFrame, as_of: _dt.datetime | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per fund: active bills still unsettled and due strictly before ``as_of``."""
-    due = F.col("original_due_at") < F.lit(as_of).cast("timestamp_ntz")
+    due = F.col("original_due_at") < F.lit(as_of or rules.as_of).cast("timestamp_ntz")
     return (
         bills.where(flag_filter("is_active", True) & F.col("settled_at").isNull() & due)
         .groupBy("fund_id")

@@ -44,6 +44,15 @@ def bills_without_charge(bills: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     )
 
 
+def collectable_bills(bills: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Active bills on the reported account type (exact text) without the excluding charge, paid or not."""
+    return bills.where(
+        flag_filter("is_active", True)
+        & code_filter("account_type", rules.account_type)
+        & excludes_charge("charge_types", rules.excluded_charge_type)
+    )
+
+
 def receipt_bills(bills: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Bills whose payment is a receipt: active, settled, on the reported account type
     (exact text) and free of the excluding charge type."""

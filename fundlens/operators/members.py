@@ -106,7 +106,10 @@ def plan_value_active(members: DataFrame, funds: DataFrame, metric_funds: DataFr
 
 
 def plan_mix(members: DataFrame, funds: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per fund and plan: leniently eligible members who chose it and their value."""
+    """Per fund and plan: leniently eligible members who chose it and their value.
+
+    A plan that a fund lists twice counts its members once and the value of both entries.
+    """
     counted = (
         members.where(lenient_member(rules) & F.col("fund_id").isNotNull())
         .groupBy("fund_id", "plan_id")
@@ -114,7 +117,7 @@ def plan_mix(members: DataFrame, funds: DataFrame, rules: Rules = DEFAULT_RULES)
         .join(fund_plans(funds), ["fund_id", "plan_id"], "inner")
     )
     return counted.groupBy("fund_id", "plan_id").agg(
-        F.sum("n").alias("members"),
+        F.max("n").alias("members"),
         F.max("plan_value").alias("plan_value"),
         F.sum(F.col("plan_value") * F.col("n")).cast("decimal(28,2)").alias("value_total"),
     )

@@ -2,8 +2,8 @@
 
 A request pays a supplier's payee for catalog services and items.  The fee
 payment report keeps approved requests that pay for the franchise fee services;
-the parties and the (service, item) lines of a request are resolved separately
-and combined per request only after both sides are filtered.
+the (service, item) lines of a request are resolved and filtered first, and only
+the matching ones are joined to supplier, payee and fund.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from fundlens.functions.expressions import (
     days_before_ball,
     flag_label,
+    month_start,
     revenue_type,
+    safe_ratio,
     supplier_document,
 )
 from fundlens.functions.predicates import after, fee_service_match, flag_filter, text_filter
@@ -41,90 +43,40 @@ def approved_requests(payment_requests: DataFrame, rules: Rules = DEFAULT_RULES)
     )
 
 
-def _catalog_names(op_catalog: DataFrame, id_col: str, name_col: str) -> DataFrame:
-    return op_catalog.select(F.col("entry_id").alias(id_col), F.col("entry_name").alias(name_col))
+def with_lines(requests: DataFrame, op_catalog: DataFrame) -> DataFrame:
+    """``requests`` with a row for each pair of its distinct services and items, and their names.
 
-
-def request_services(payment_requests: DataFrame, op_catalog: DataFrame) -> DataFrame:
-    """Distinct services of each request with names; one NULL service for an empty list."""
-    s = payment_requests.select(
-        "request_id", F.explode_outer(F.array_distinct("service_ids")).alias("service_id")
-    )
-    return s.join(_catalog_names(op_catalog, "service_id", "service_name"), "service_id", "left")
-
-
-def request_items(payment_requests: DataFrame, op_catalog: DataFrame) -> DataFrame:
-    """Distinct items of each request with names and the name of the item's parent service."""
-    i = payment_requests.select("request_id", F.explode_outer(F.array_distinct("item_ids")).alias("item_id"))
-    items = op_catalog.select(
-        F.col("entry_id").alias("item_id"),
-        F.col("entry_name").alias("item_name"),
-        F.col("parent_service_id"),
-    )
-    parents = _catalog_names(op_catalog, "parent_service_id", "parent_service_name")
+    A NULL or empty list counts as one NULL id.  Both lists are expanded on the
+    request's own row, so requests are read once and never joined to themselves.
+    """
+    services = op_catalog.select(F.col("entry_id").alias("service_id"), F.col("entry_name").alias("service_name"))
+    items = op_catalog.select(F.col("entry_id").alias("item_id"), F.col("entry_name").alias("item_name"), "parent_service_id")
+    parents = services.toDF("parent_service_id", "parent_service_name")
     return (
-        i.join(items, "item_id", "left")
+        requests.withColumn("service_id", F.explode_outer(F.array_distinct("service_ids")))
+        .withColumn("item_id", F.explode_outer(F.array_distinct("item_ids")))
+        .drop("service_ids", "item_ids")
+        .join(services, "service_id", "left")
+        .join(items, "item_id", "left")
         .join(parents, "parent_service_id", "left")
-        .select("request_id", "item_id", "item_name", "parent_service_name")
     )
 
 
 def request_lines(payment_requests: DataFrame, op_catalog: DataFrame) -> DataFrame:
-    """Each request's (service, item) pairs with service, item and parent-service names.
-
-    The pairs are the product of the request's own two lists; the product never
-    spans requests.
-    """
-    return (
-        request_services(payment_requests, op_catalog)
-        .join(request_items(payment_requests, op_catalog), "request_id", "inner")
-        .select("request_id", "service_id", "service_name", "item_id", "item_name", "parent_service_name")
+    """Each request's (service, item) pairs with service, item and parent-service names."""
+    return with_lines(payment_requests.select("request_id", "service_ids", "item_ids"), op_catalog).select(
+        "request_id", "service_id", "service_name", "item_id", "item_name", "parent_service_name"
     )
 
 
 def fee_service_requests(payment_requests: DataFrame, op_catalog: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Requests paying for the fee services, with the number of matching pairs.
-
-    A pair matches when its service or its item's parent service matches, so the
-    count is |S|·|I| − |S unmatched|·|I unmatched|.  It is computed from per-request
-    counts of each list without building the pairs.
-    """
-    svc = (
-        request_services(payment_requests, op_catalog)
-        .withColumn("m", fee_service_match(F.col("service_name"), F.lit(None).cast("string"), rules))
-        .groupBy("request_id")
-        .agg(F.count(F.lit(1)).alias("s_all"), F.count_if(~F.col("m")).alias("s_miss"))
-    )
-    itm = (
-        request_items(payment_requests, op_catalog)
-        .withColumn("m", fee_service_match(F.lit(None).cast("string"), F.col("parent_service_name"), rules))
-        .groupBy("request_id")
-        .agg(F.count(F.lit(1)).alias("i_all"), F.count_if(~F.col("m")).alias("i_miss"))
-    )
-    pairs = F.col("s_all") * F.col("i_all") - F.col("s_miss") * F.col("i_miss")
+    """Requests paying for the fee services, with the number of matching pairs."""
     return (
-        svc.join(itm, "request_id", "inner")
-        .select("request_id", pairs.cast("bigint").alias("matching_pairs"))
-        .where(F.col("matching_pairs") > 0)
-    )
-
-
-def matching_fee_lines(requests: DataFrame, op_catalog: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The (service, item) pairs of ``requests`` that match the fee services.
-
-    Only matching pairs are built: matching services with every item, plus the other
-    services with matching items.
-    """
-    svc = request_services(requests, op_catalog).withColumn(
-        "s_match", fee_service_match(F.col("service_name"), F.lit(None).cast("string"), rules)
-    )
-    itm = request_items(requests, op_catalog).withColumn(
-        "i_match", fee_service_match(F.lit(None).cast("string"), F.col("parent_service_name"), rules)
+        request_lines(payment_requests, op_catalog)
+        .where(fee_service_match("service_name", "parent_service_name", rules))
+        .groupBy("request_id")
+        .agg(F.count(F.lit(1)).alias("matching_pairs"))
     )
-    cols = ["request_id", "service_name", "item_name"]
-    by_service = svc.where("s_match").join(itm, "request_id").select(cols)
-    by_item = svc.where(~F.col("s_match")).join(itm.where("i_match"), "request_id").select(cols)
-    return by_service.unionByName(by_item)
 
 
 def request_party_rows(
@@ -210,10 +162,10 @@ def fee_payments(
     ``payable_amount`` repeats on every row of a request and is not additive over
     rows.  Identical rows are output once.
     """
-    approved = approved_request_rows(payment_requests, rules)
-    parties = request_party_rows(approved, suppliers, franchises, payees, funds, rules)
-    lines = matching_fee_lines(approved.select("request_id", "service_ids", "item_ids"), op_catalog, rules)
-    rows = parties.drop("service_ids", "item_ids").join(lines, "request_id", "inner")
+    lines = with_lines(approved_request_rows(payment_requests, rules), op_catalog).where(
+        fee_service_match("service_name", "parent_service_name", rules)
+    )
+    rows = request_party_rows(lines, suppliers, franchises, payees, funds, rules)
     return rows.select(
         "fund_id",
         "fund_name",
@@ -293,6 +245,54 @@ def top_suppliers_by_payable(
     return ranked.join(names, "supplier_id", "left").select("rank", "supplier_id", "supplier_name", "payable_total")
 
 
+def supplier_concentration(
+    payment_requests: DataFrame, funds: DataFrame, suppliers: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Each franchise's suppliers by approved payable amount, with their single and running shares.
+
+    A request counts for the franchise of its fund.  The ranking sorts one row per
+    franchise and supplier, not requests.
+    """
+    totals = (
+        approved_request_rows(payment_requests, rules)
+        .where(F.col("supplier_id").isNotNull())
+        .join(funds.select("fund_id", "franchise_id"), "fund_id")
+        .groupBy("franchise_id", "supplier_id")
+        .agg(F.coalesce(F.sum("payable_amount"), F.lit(0)).cast("decimal(28,2)").alias("payable_total"))
+    )
+    franchise = Window.partitionBy("franchise_id")
+    best_first = franchise.orderBy(F.desc("payable_total"), "supplier_id")
+    so_far = F.sum("payable_total").over(best_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = totals.select(
+        "*",
+        F.row_number().over(best_first).alias("supplier_rank"),
+        so_far.alias("so_far"),
+        F.sum("payable_total").over(franchise).alias("franchise_total"),
+    )
+    return ranked.join(suppliers.select("supplier_id", "supplier_name"), "supplier_id", "left").select(
+        "franchise_id",
+        "supplier_rank",
+        "supplier_id",
+        "supplier_name",
+        "payable_total",
+        safe_ratio("payable_total", "franchise_total").alias("share"),
+        safe_ratio("so_far", "franchise_total").alias("cumulative_share"),
+    )
+
+
+def fee_payment_timeline(fee_payment_rows: DataFrame) -> DataFrame:
+    """Per fund and month of second approval: fee payment requests and their amount, once per request."""
+    per_request = fee_payment_rows.groupBy("request_id").agg(
+        F.max("fund_id").alias("fund_id"),
+        month_start(F.max("second_approved_at")).alias("month"),
+        F.max("payable_amount").alias("payable_amount"),
+    )
+    return per_request.groupBy("fund_id", "month").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.coalesce(F.sum("payable_amount"), F.lit(0)).cast("decimal(28,2)").alias("payable_total"),
+    )
+
+
 def request_status_counts(payment_requests: DataFrame) -> DataFrame:
     """Requests per fund by approval stage: open, second approval, third approval, cleared."""
     cleared = F.col("cleared_at").isNotNull()

@@ -18,15 +18,16 @@ from fundlens.sources.catalog import Catalog
 def _reference_check(name: str, refs: DataFrame, keys: DataFrame) -> DataFrame:
     """Count non-NULL references and those that match no key.
 
-    The match is an ``EXISTS`` subquery, which Spark plans as an existence join:
-    every reference row is kept once with a found flag, so repeated keys neither
-    multiply references nor need a deduplicating shuffle first.
+    References are first counted by value, so a value that many rows refer to is one
+    row of the join.  The match is an ``EXISTS`` subquery, which Spark plans as an
+    existence join: repeated keys do not multiply references.
     """
     found = keys.where(F.col("k") == F.col("ref").outer()).exists()
-    flagged = refs.where(F.col("ref").isNotNull()).select(found.alias("found"))
+    counted = refs.where(F.col("ref").isNotNull()).groupBy("ref").agg(F.count(F.lit(1)).alias("n"))
+    flagged = counted.select("n", found.alias("found"))
     return flagged.agg(
-        F.count(F.lit(1)).alias("checked"),
-        F.count_if(~F.col("found")).alias("dangling"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("checked"),
+        F.coalesce(F.sum(F.when(~F.col("found"), F.col("n"))), F.lit(0)).alias("dangling"),
     ).select(F.lit(name).alias("reference"), "checked", "dangling")
 
 

@@ -7,9 +7,6 @@ sketch per group and only sketches cross the shuffle.
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,78 +21,26 @@ def transfer_amount_quantiles(transfers: DataFrame, accuracy: int = 10_000) -> D
     """
     rows = distinct_transfers(transfers, "account_type", "amount").where(F.col("amount").isNotNull())
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
-    return (
-        rows.groupBy("account_type")
-        .agg(F.count(F.lit(1)).alias("transfers"), q.alias("q"))
-        .select(
-            "account_type",
-            "transfers",
-            F.col("q")[0].cast("decimal(18,2)").alias("p50"),
-            F.col("q")[1].cast("decimal(18,2)").alias("p90"),
-            F.col("q")[2].cast("decimal(18,2)").alias("p99"),
-        )
+    found = rows.groupBy("account_type").agg(F.count(F.lit(1)).alias("transfers"), q.cast("array<double>").alias("q"))
+
+    # percentile_approx works on doubles, which do not tell large amounts apart by cents:
+    # look up the stored amount that each percentile stands for
+    near = transfers.select(F.col("account_type").alias("type"), "amount", F.col("amount").cast("double").alias("as_double"))
+    stored = found.join(near, F.col("account_type").eqNullSafe(F.col("type")) & F.array_contains("q", F.col("as_double")))
+    return stored.groupBy("account_type").agg(
+        F.max("transfers").alias("transfers"),
+        *(F.min(F.when(F.col("as_double") == F.col("q")[i], F.col("amount"))).alias(p) for i, p in enumerate(("p50", "p90", "p99"))),
     )
 
 
-def _misra_gries_merge(counters: dict, extra: dict, capacity: int) -> dict:
-    """Merge two Misra-Gries summaries and keep at most ``capacity`` counters.
-
-    Counts are added; if more than ``capacity`` keys remain, the (capacity+1)-th
-    largest count is subtracted from all and non-positive counters are dropped.
-    Every key whose true count exceeds (rows seen) / (capacity + 1) survives.
-    """
-    merged = dict(counters)
-    for key, count in extra.items():
-        merged[key] = merged.get(key, 0) + int(count)
-    if len(merged) <= capacity:
-        return merged
-    cut = sorted(merged.values(), reverse=True)[capacity]
-    return {key: count - cut for key, count in merged.items() if count > cut}
-
-
-def _partition_summaries(capacity: int):
-    """mapInPandas function: one Misra-Gries summary of fund ids per partition."""
-
-    def summarise(batches):
-        counters: dict = {}
-        for batch in batches:
-            counts = batch["fund_id"].value_counts(dropna=False)
-            counters = _misra_gries_merge(counters, counts.to_dict(), capacity)
-        keys = [None if k is None or k != k else int(k) for k in counters]
-        yield pd.DataFrame({"fund_id": pd.array(keys, dtype="Int64"), "weight": list(counters.values())})
-
-    return summarise
-
-
 def heavy_hitter_funds(transfers: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Funds producing at least ``min_share`` of all delivered transfer rows, in bounded memory.
+    """Funds producing at least ``min_share`` of all delivered transfer rows.
 
-    Each task keeps a Misra-Gries summary of at most ``capacity`` fund counters,
-    with capacity = 2 / min_share, over its rows (pandas value counts per Arrow
-    batch, merged into the summary).  A fund with more than a 1/(capacity+1) share
-    of the rows is above that share in some task, so it survives in that task's
-    summary.  The summaries are added up per fund and cut back to the ``capacity``
-    largest (the mergeable-summary rule), which keeps every such fund.  The
-    candidates, at most ``capacity`` rows, are then counted exactly in a second
-    pass, so ``approx_rows`` is the exact count and the set is exact too.
-    Memory per task and the broadcast candidate list are bounded by ``capacity``,
-    however many funds there are.
+    Counts are exact: rows are counted by fund within each task before the shuffle,
+    and the aggregate spills to disk, so memory stays bounded with any number of funds.
     """
-    capacity = max(1, math.ceil(2 / min_share))
-    summaries = transfers.select("fund_id").mapInPandas(
-        _partition_summaries(capacity), "fund_id bigint, weight bigint"
-    )
-    merged = summaries.groupBy("fund_id").agg(F.sum("weight").alias("weight"))
-    top = merged.orderBy(F.desc("weight")).limit(capacity + 1)
-    cut = top.select(F.when(F.count(F.lit(1)) > capacity, F.min("weight")).otherwise(F.lit(0))).scalar()
-    candidates = merged.where(F.col("weight") > cut).select("fund_id")
     total = transfers.select(F.count(F.lit(1))).scalar()
-    counts = (
-        transfers.select("fund_id")
-        .join(F.broadcast(candidates), transfers["fund_id"].eqNullSafe(candidates["fund_id"]), "left_semi")
-        .groupBy("fund_id")
-        .agg(F.count(F.lit(1)).alias("approx_rows"))
-    )
+    counts = transfers.groupBy("fund_id").agg(F.count(F.lit(1)).alias("approx_rows"))
     return counts.where(F.col("approx_rows") >= total * F.lit(min_share)).select(
         "fund_id", "approx_rows", (F.col("approx_rows") / total).cast("double").alias("share")
     )

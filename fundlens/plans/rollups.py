@@ -50,7 +50,7 @@ def negative_balance_funds(cat: Catalog, rules: Rules = DEFAULT_RULES) -> DataFr
 
 def funds_missing_first_bill(cat: Catalog, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Projection-scope funds without an active bill (their first due date is blank)."""
-    active = cat.bills.where(flag_filter("is_active", True)).select("fund_id")
+    active = cat.bills.where(flag_filter("is_active", True)).select("fund_id").distinct()
     return fundops.projection_scope_rows(cat.funds, cat.franchises, rules).join(active, "fund_id", "left_anti")
 
 

@@ -24,6 +24,8 @@ class Rules:
     metric_client_type: int = 15
     # Fund statuses 10 (rescinding) and 11 (rescinded) leave the projection report.
     excluded_fund_statuses: tuple[int, ...] = (10, 11)
+    # Fund status 12: the ball was held.
+    completed_fund_status: int = 12
     # Member statuses that mean the member is gone.
     excluded_member_statuses: tuple[int, ...] = (8, 9, 11, 13)
     # Collection portfolios of the actuals report.

@@ -153,9 +153,16 @@ SCHEMAS: dict[str, StructType] = {
         ("event_at", TIME),
         ("member_ids", ArrayType(ID, True)),
     ),
+    "bill_amounts": _schema(("bill_id", ID), ("billed_amount", MONEY)),
+    "member_status_changes": _schema(("change_id", ID), ("member_id", ID), ("status", INT), ("changed_at", TIME)),
+    "fund_status_changes": _schema(("change_id", ID), ("fund_id", ID), ("status", INT), ("changed_at", TIME)),
 }
 
-TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
+#: Billed amounts and status histories, which analyses read but the operational snapshot lacks.
+HISTORY_TABLES: tuple[str, ...] = ("bill_amounts", "member_status_changes", "fund_status_changes")
+
+#: Tables of the operational snapshot.
+TABLE_NAMES: tuple[str, ...] = tuple(name for name in SCHEMAS if name not in HISTORY_TABLES)
 
 
 def key_column(table: str) -> str:

@@ -9,12 +9,12 @@ from decimal import Decimal
 
 import duckdb
 
-from fundlens.schemas import TABLE_NAMES
+from fundlens.schemas import SCHEMAS
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     rel = con.sql(sql)
     return list(rel.columns), rel.fetchall()

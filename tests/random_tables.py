@@ -153,7 +153,16 @@ def make_tables(seed: int) -> dict[str, list[dict]]:
         ids = r.choices(own, k=min(len(own), r.randint(0, 6))) + r.choices(range(1, 90), k=r.randint(0, 3))
         events.append({"event_id": i, "fund_id": fund, "event_name": "Baile", "is_main": m.flag(0.7), "event_at": m.time(),
                        "member_ids": None if r.random() < 0.1 else ids})
+    amounts = [{"bill_id": b["bill_id"], "billed_amount": m.money(300)} for b in bills if r.random() < 0.9]
+    changes = {"member_id": range(1, 90), "fund_id": range(1, 16)}
+    histories = {
+        key: [{"change_id": i, key: r.choice(ids), "status": m.pick(list(range(1, 16))),
+               # few distinct times, some at the very start of a month, so that entries tie
+               "changed_at": r.choice([m.time(), dt.datetime(2025, r.randint(1, 12), 1)])} for i in range(200)]
+        for key, ids in changes.items()
+    }
     return {
+        "bill_amounts": amounts, "member_status_changes": histories["member_id"], "fund_status_changes": histories["fund_id"],
         "franchises": franchises, "funds": funds, "fund_fees": fees, "members": members, "bills": bills,
         "bank_fees": bank_fees, "transfers": transfers, "suppliers": suppliers, "payees": payees,
         "payment_requests": requests, "op_catalog": catalog, "contracted_events": events,

@@ -9,9 +9,11 @@ from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql.types import StructType
 
-from fundlens.schemas import TABLE_NAMES
-from fundlens.sources.ingest import table_ingest
+from fundlens.schemas import SCHEMAS, TABLE_NAMES
+from fundlens.sources.ingest import table_ingest, validate
 from fundlens.sources.jdbc import JdbcSplit, jdbc_options
 
 
@@ -48,6 +50,26 @@ def test_ingest_partitions_rows(spark, tiny):
     assert [(r.fee_id, r.fee_type, r.amount) for r in stored] == [(1, 6, Decimal("10.00"))]
 
 
+def test_values_that_would_change_are_bad_rows(spark):
+    # made-up fees as text, and plans with a text id and three decimals
+    fees = spark.createDataFrame([(1, "12.34"), (2, "12.345"), (3, "x"), (4, None)], "fee_id long, amount string")
+    fees = fees.selectExpr("fee_id", "1L fund_id", "6 fee_type", "amount", "timestamp_ntz'2026-01-01' created_at")
+    reasons = {r.fee_id: r._reason for r in validate(fees, SCHEMAS["fund_fees"]).collect()}
+    assert [k for k, v in reasons.items() if v] == [2, 3]
+
+    plans = StructType([SCHEMAS["funds"]["fund_id"], SCHEMAS["funds"]["plans"]])
+    stored = "fund_id long, plans array<struct<plan_value:decimal(18,3),plan_id:string>>"
+    rows = [(1, [(Decimal("10.500"), "7")]), (2, [(Decimal("10.005"), "7")]), (3, [(Decimal("1.000"), "x1")]), (4, None), (5, [None])]
+    found = {r.fund_id: r for r in validate(spark.createDataFrame(rows, stored), plans).collect()}
+    assert [k for k, r in found.items() if r._reason] == [2, 3]
+    assert found[1].plans == [(7, Decimal("10.50"))] and found[5].plans == [None]
+
+
+def test_missing_columns_are_an_error(spark):
+    with pytest.raises(ValueError, match="fee_type"):
+        validate(spark.createDataFrame([(1,)], "fee_id long"), SCHEMAS["fund_fees"])
+
+
 def test_jdbc_options_split_reads():
     opts = jdbc_options("jdbc:postgresql://db/ops", "tb", JdbcSplit("id", 1, 1000, 8))
     assert opts["partitionColumn"] == "id" and opts["numPartitions"] == "8"

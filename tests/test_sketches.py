@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from fundlens import jobs
 from fundlens.operators.cashflow import distinct_transfers
+from fundlens.operators.sketches import heavy_hitter_funds, transfer_amount_quantiles
 from fundlens.sources.catalog import Catalog
+from tests.builders import money, table
 
 
 def test_approx_headcount_close_to_exact(spark, sf001):
@@ -76,15 +78,12 @@ def test_heavy_hitters_with_a_hot_fund_and_many_small_ones(spark):
     # made-up feed: fund 7 holds a third of the rows, 3 and 4 hold 2% each, 2000 funds one row each
     rows = [(7,)] * 1500 + [(3,)] * 90 + [(4,)] * 90 + [(1000 + i,) for i in range(2000)] + [(5,)] * 20
     df = spark.createDataFrame(rows, "fund_id bigint").repartition(6)
-    from fundlens.operators.sketches import heavy_hitter_funds
-
     out = {r.fund_id: r.approx_rows for r in heavy_hitter_funds(df).collect()}
     assert out == {7: 1500, 3: 90, 4: 90}
 
 
-def test_misra_gries_merge_keeps_frequent_keys():
-    from fundlens.operators.sketches import _misra_gries_merge
-
-    # sums are 1:60, 2:3, 3:4, 4:1, 5:1; the third largest (3) is cut from all
-    merged = _misra_gries_merge({1: 50, 2: 3}, {1: 10, 3: 4, 4: 1, 5: 1}, capacity=2)
-    assert merged == {1: 57, 3: 1}
+def test_quantiles_are_stored_amounts_even_where_doubles_cannot_tell(spark):
+    amounts = ["1234567890123458.78", "1234567890123458.78", "1.00"]
+    rows = [{"transfer_id": i, "fund_id": 1, "account_type": "SPDX", "amount": money(a)} for i, a in enumerate(amounts)]
+    row = transfer_amount_quantiles(table(spark, "transfers", rows)).first()
+    assert (row.transfers, row.p50, row.p90, row.p99) == (3, *[money("1234567890123458.78")] * 3)
