@@ -7,7 +7,8 @@ closer they are in edits.  Texts that share a signature are compared by an align
 that only looks as far off the diagonal as the least similarity allows.
 
 Copies are reduced to one text first.  Of the texts with one signature each is
-compared with a few of them, the hubs.  Where that leaves several classes, texts of
+compared with a few of them, the hubs: first with the one it shares most signatures
+with, then with those that are not in its class by then.  Where that leaves several classes, texts of
 different classes are compared if they also share one of their rarest runs, as all
 similar texts do.  So neither a large class nor a passage that many unlike texts hold
 leads to comparing all of them in pairs.
@@ -179,6 +180,15 @@ def _in_several_classes(rows: DataFrame, key: str) -> DataFrame:
     return stored(rows.join(stored(keys.select(key), "near_duplicates"), key), "near_duplicates")
 
 
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` after the classes that ``links`` connect have become one."""
+    if links.isEmpty():
+        return labels
+    between = links.join(labels.toDF("a", "label_a"), "a").join(labels.toDF("b", "label_b"), "b").select("label_a", "label_b")
+    classes = connected_components(labels.select(F.col("label").alias("v")), between.toDF("a", "b"))
+    return stored(labels.join(classes.toDF("label", "merged"), "label").select("v", F.col("merged").alias("label")), "near_duplicates")
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """(doc_id, class_id) for each row: the smallest id among the document's near-duplicates.
 
@@ -210,18 +220,23 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         & (F.col("runs") >= SIMILAR * F.col("hub_runs"))
         & (F.col("hub_runs") >= SIMILAR * F.col("runs"))
     )
-    pairs = stored(near.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct(), "near_duplicates")
-    links = _similar(pairs, documents)
-    vertices = shared.select(F.col("doc_id").alias("v"))
-    labels = connected_components(vertices, links)
+    near = stored(near.groupBy("doc_id", "hub").count(), "near_duplicates")
+    pair = F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")
+    closest = near.groupBy("doc_id").agg(F.max(F.struct("count", "hub"))["hub"].alias("hub"))
+    first = stored(closest.select(*pair).distinct(), "near_duplicates")
+    labels = connected_components(shared.select(F.col("doc_id").alias("v")), _similar(first, documents))
+
+    pairs = stored(near.select(*pair).distinct(), "near_duplicates")
+    apart = pairs.join(labels.toDF("a", "label_a"), "a").join(labels.toDF("b", "label_b"), "b").where("label_a != label_b")
+    others = _similar(stored(apart.select("a", "b").join(first, ["a", "b"], "left_anti"), "near_duplicates"), documents)
+    labels = _merged(labels, others)
 
     found = labels.select(F.col("v").alias("doc_id"), "label")
     split = _in_several_classes(shared.select("signature", "doc_id").join(found, "doc_id"), "signature")
     open_ids = split.select("doc_id", "label").distinct()
     rest = _sharing_rare_runs(documents.join(stored(open_ids, "near_duplicates"), "doc_id"))
     more = _similar(stored(rest.join(pairs, ["a", "b"], "left_anti"), "near_duplicates"), documents)
-    if not more.isEmpty():
-        labels = connected_components(vertices, links.unionByName(more))
+    labels = _merged(labels, more)
 
     classes = stored(
         firsts.join(labels.withColumnRenamed("v", "first"), "first", "left").select(
