@@ -446,13 +446,13 @@ def rescission_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     return rescission_risk(_cat(spark, folder))
 
 
-def late_settlement_model(spark: SparkSession, folder: str) -> DataFrame:
+def late_settlement_model(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     from fundlens.models.risk import late_settlement
 
-    return late_settlement(_cat(spark, folder))
+    return late_settlement(_cat(spark, folder), as_of)
 
 
-def fund_balance_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def fund_balance_forecast(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     from fundlens.models.forecast import fund_balance_forecast as forecast
 
-    return forecast(_cat(spark, folder))
+    return forecast(_cat(spark, folder), as_of)

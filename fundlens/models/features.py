@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as _dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlens.functions.predicates import lenient_member
+from fundlens.functions.predicates import flag_filter, lenient_member
 from fundlens.operators.ledger import ledger_terms
 from fundlens.rules import DEFAULT_RULES, Rules
 from fundlens.sources.catalog import Catalog
@@ -49,12 +51,12 @@ def fund_payment_features(cat: Catalog, rules: Rules = DEFAULT_RULES) -> DataFra
         "is_active",
         F.col("budget").cast("double").alias("budget"),
         F.col("planned_members").cast("double").alias("planned_members"),
-        (F.col("client_type") == F.lit(15)).cast("double").alias("client_15"),
-        (F.col("client_type") == F.lit(17)).cast("double").alias("client_17"),
+        (F.col("client_type") == F.lit(rules.metric_client_type)).cast("double").alias("metric_client"),
+        F.col("client_type").isin(list(rules.portfolio_client_types)).cast("double").alias("portfolio_client"),
     )
     joined = funds.join(bills, "fund_id", "left").join(members, "fund_id", "left").join(terms, "fund_id", "left")
     numeric = [
-        "budget", "planned_members", "client_15", "client_17", "bills", "settled_ratio", "late_ratio",
+        "budget", "planned_members", "metric_client", "portfolio_client", "bills", "settled_ratio", "late_ratio",
         "avg_days_late", "paid_total", "members", "gone_ratio", "credit", "debit",
     ]
     filled = joined.select(
@@ -67,61 +69,61 @@ def fund_payment_features(cat: Catalog, rules: Rules = DEFAULT_RULES) -> DataFra
 
 
 FUND_FEATURES = [
-    "budget", "planned_members", "client_15", "client_17", "bills", "settled_ratio", "late_ratio",
+    "budget", "planned_members", "metric_client", "portfolio_client", "bills", "settled_ratio", "late_ratio",
     "avg_days_late", "paid_total", "members", "gone_ratio", "credit", "debit", "balance_per_budget",
     "paid_per_member",
 ]
 
 
-def bill_features(cat: Catalog, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per bill: its own terms, its member's history and its fund's profile.
+def bill_features(cat: Catalog, as_of: _dt.datetime | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per bill: its own terms, its fund's, and how its member paid the bills due before it.
 
-    A member's late ratio leaves out the bill itself, so a settled bill's label
-    never leaks into its own features.
+    A bill due before ``as_of`` has a known outcome, ``late`` (1 when it was not settled
+    by its due date, 0 otherwise); ``late`` is null for later bills and for inactive ones
+    that were never settled.  Only known outcomes enter a member's history, and only
+    those of bills due earlier, which are known by the time the bill itself is due.
     """
-    settled = F.col("settled_at").isNotNull()
-    late = (settled & (F.col("settled_at") > F.col("original_due_at"))).cast("int")
+    due, settled = F.col("original_due_at"), F.col("settled_at")
+    known = (due < F.lit(as_of or rules.as_of).cast("timestamp_ntz")) & (settled.isNotNull() | flag_filter("is_active", True))
+    late = F.when(known, (settled.isNull() | (settled > due)).cast("double"))
+    earlier = Window.partitionBy("member_id").orderBy("original_due_at").rowsBetween(Window.unboundedPreceding, -1)
     history = (
-        cat.bills.where(settled & F.col("member_id").isNotNull())
-        .groupBy("member_id")
-        .agg(F.count(F.lit(1)).alias("m_settled"), F.sum(late).alias("m_late"))
-    )
-    prior = cat.bills.where(settled).select(F.avg(late.cast("double"))).scalar()
-    member = cat.members.select(
-        "member_id", lenient_member(rules).cast("double").alias("member_eligible")
+        cat.bills.where(F.col("member_id").isNotNull())
+        .groupBy("member_id", "original_due_at")
+        .agg(F.count(late).alias("bills"), F.coalesce(F.sum(late), F.lit(0.0)).alias("late_bills"))
+        .select(
+            "member_id",
+            "original_due_at",
+            F.sum("bills").over(earlier).alias("member_history"),
+            F.sum("late_bills").over(earlier).alias("member_late"),
+        )
     )
+    member = cat.members.select("member_id", lenient_member(rules).cast("double").alias("member_eligible"))
     fund = cat.funds.select(
         "fund_id",
-        (F.col("client_type") == F.lit(15)).cast("double").alias("client_15"),
+        (F.col("client_type") == F.lit(rules.metric_client_type)).cast("double").alias("metric_client"),
         F.col("budget").cast("double").alias("budget"),
     )
-    b = cat.bills.select(
+    bills = cat.bills.select(
         "bill_id", "fund_id", "member_id", "is_active", "original_due_at", "settled_at",
-        late.alias("label_late"),
-        F.when(settled, F.lit(1)).otherwise(F.lit(0)).alias("is_settled"),
-        F.coalesce(F.size("charge_types"), F.lit(0)).cast("double").alias("charges"),
-        F.coalesce((F.col("account_type") == F.lit(rules.account_type)).cast("double"), F.lit(0.0)).alias("on_account"),
-        F.coalesce(F.month("original_due_at").cast("double"), F.lit(0.0)).alias("due_month"),
-        F.coalesce(F.col("paid_amount"), F.lit(0)).cast("double").alias("amount"),
+        late.alias("late"),
+        F.size("charge_types").alias("charges"),
+        (F.col("account_type") == F.lit(rules.account_type)).alias("on_account"),
+        F.month("original_due_at").alias("due_month"),
+    )
+    rows = (
+        bills.join(history, ["member_id", "original_due_at"], "left")
+        .join(member, "member_id", "left")
+        .join(fund, "fund_id", "left")
+        .withColumn("member_late_ratio", (F.coalesce("member_late", F.lit(0.0)) + 1) / (F.coalesce("member_history", F.lit(0)) + 2))
     )
-    rows = b.join(history, "member_id", "left").join(member, "member_id", "left").join(fund, "fund_id", "left")
-    own = F.when(F.col("is_settled") == 1, F.col("label_late")).otherwise(F.lit(0))
-    others = F.coalesce(F.col("m_settled"), F.lit(0)) - F.col("is_settled")
-    late_others = F.coalesce(F.col("m_late"), F.lit(0)) - own
     return rows.select(
-        "bill_id", "fund_id", "member_id", "is_active", "settled_at", "original_due_at", "label_late",
-        "charges", "on_account", "due_month", "amount",
-        F.coalesce(F.col("member_eligible"), F.lit(0.0)).alias("member_eligible"),
-        F.coalesce(F.col("client_15"), F.lit(0.0)).alias("client_15"),
-        F.coalesce(F.col("budget"), F.lit(0.0)).alias("budget"),
-        others.cast("double").alias("member_history"),
-        F.coalesce(F.when(others > 0, late_others / others).otherwise(F.lit(prior)), F.lit(0.0))
-        .cast("double")
-        .alias("member_late_ratio"),
+        "bill_id", "fund_id", "member_id", "is_active", "original_due_at", "settled_at", "late",
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in BILL_FEATURES],
     )
 
 
 BILL_FEATURES = [
-    "charges", "on_account", "due_month", "amount", "member_eligible", "client_15", "budget",
-    "member_history", "member_late_ratio",
+    "charges", "on_account", "due_month", "member_eligible", "metric_client", "budget", "member_history",
+    "member_late_ratio",
 ]
