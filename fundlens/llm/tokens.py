@@ -36,10 +36,15 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
 
 
 @lru_cache(2)
-def _token_bytes(ranks: bytes) -> np.ndarray:
-    """The number of bytes of each token."""
+def _token_bytes(ranks: bytes) -> pa.Array:
+    """The bytes of each token, by id."""
     enc = encoding(ranks)
-    return np.array([len(enc.decode_single_token_bytes(i)) for i in range(enc.n_vocab)], np.int64)
+    return pa.array([enc.decode_single_token_bytes(i) for i in range(enc.n_vocab)], pa.binary())
+
+
+@lru_cache(2)
+def _token_sizes(ranks: bytes) -> np.ndarray:
+    return pc.binary_length(_token_bytes(ranks)).to_numpy().astype(np.int64)
 
 
 def read_ranks(path: str) -> bytes:
@@ -89,8 +94,8 @@ def encode(documents: DataFrame, ranks: bytes, chunk: int = CHUNK, overlap: int
 
 
 def _decoded(ranks: bytes, ids: pa.ListArray) -> pa.Array:
-    enc = encoding(ranks)
-    return pa.array([enc.decode_bytes(x) for x in ids.to_pylist()], pa.binary())
+    """The bytes of each text's tokens, one after another."""
+    return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, _token_bytes(ranks).take(ids.values)), b"")
 
 
 def boundaries(text: str) -> list[int]:
@@ -191,7 +196,7 @@ def _sections(ranks: bytes, text: str, separator: str) -> tuple[np.ndarray, ...]
     edges = np.concatenate(([0], np.cumsum(lengths)))
     if not text:
         return edges[:1], lengths, np.zeros(1), np.zeros(1)
-    sizes = _token_bytes(ranks)[encoding(ranks).encode_to_numpy(text)]
+    sizes = _token_sizes(ranks)[encoding(ranks).encode_to_numpy(text)]
     ends = np.cumsum(sizes)
     leads = (np.frombuffer(text.encode("utf-8", "replace"), np.uint8) & 0xC0) != 0x80
     char = np.cumsum(leads) - 1  # the character that each byte is in
