@@ -8,10 +8,10 @@ that only looks as far off the diagonal as the least similarity allows.
 
 Copies are reduced to one text first.  Of the texts with one signature each is
 compared with a few of them, the hubs: first with the one it shares most signatures
-with, then with those that are not in its class by then.  Where that leaves several classes, texts of
-different classes are compared if they also share one of their rarest runs, as all
-similar texts do.  So neither a large class nor a passage that many unlike texts hold
-leads to comparing all of them in pairs.
+with, then with those that are not in its class by then.  Where that leaves several
+classes, all texts of different classes are compared that share one of their rarest
+runs early enough to be similar.  A passage that many unlike texts hold is not among
+their rarest runs, so it does not lead to comparing all of them in pairs.
 """
 
 from __future__ import annotations
@@ -136,12 +136,12 @@ def _similar(pairs: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def _sharing_rare_runs(documents: DataFrame) -> DataFrame:
-    """Pairs (a, b) of texts with different ``label`` that may be similar.
+    """All pairs (a, b) of texts with different ``label`` that may be similar.
 
     With every text's runs in one order, from rare to common, similar texts share one of
-    their first runs: of n runs at most n - SIMILAR * n are not in the other text.  For
-    each such run a text is paired with two of the texts that share it, drawn anew for
-    each run, so the pairs grow with the texts and not with their square.
+    their first runs: of n runs at most n - SIMILAR * n are not in the other text.  The
+    first run that two texts share also leaves enough runs after it in both for them to
+    be similar.  Pairs that no run allows cannot be similar; all others are returned.
     """
 
     def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,21 +154,15 @@ def _sharing_rare_runs(documents: DataFrame) -> DataFrame:
     common = stored(runs.groupBy("run").count(), "near_duplicates")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("count", "run"))
     first = runs.join(common, "run").withColumn("place", place).where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * SIMILAR - 1e-9) + 1)
-    first = _in_several_classes(first.where("count > 1").select("doc_id", "label", "n", "run"), "run")
-    drawn = F.struct(
-        F.xxhash64("run", "doc_id").alias("h"),
-        F.col("doc_id").alias("other"),
-        F.col("label").alias("other_label"),
-        F.col("n").alias("other_n"),
-    )
-    members = stored(
-        first.groupBy("run").agg(F.min(drawn).alias("a"), F.max(drawn).alias("b")).select("run", F.inline(F.array("a", "b"))),
-        "near_duplicates",
-    )
-    close = (F.col("n") >= SIMILAR * F.col("other_n")) & (F.col("other_n") >= SIMILAR * F.col("n"))
+    after = (F.col("n") - F.col("place")).alias("after")
+    first = _in_several_classes(first.where("count > 1").select("doc_id", "label", "n", "run", after), "run")
+    other = first.select("run", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "label", "n", "after")))
+    least = (F.col("n") + F.col("other_n")) * (SIMILAR / (1 + SIMILAR)) - 1e-9
+    apart = (F.col("doc_id") < F.col("other_doc_id")) & (F.col("label") != F.col("other_label"))
     return (
-        first.join(members, (first["run"] == members["run"]) & (F.col("label") != F.col("other_label")) & close)
-        .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
+        first.join(other, "run")
+        .where(apart & (F.least("after", "other_after") + 1 >= least))
+        .select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b"))
         .distinct()
     )
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from fundlens.llm.near_duplicates import RUN, SIMILAR, near_duplicates, similarity
+from fundlens.llm.near_duplicates import RUN, SIMILAR, _sharing_rare_runs, near_duplicates, similarity
 from fundlens.llm.words import words_of
 from tests.llm.rows import ODD, documents, prose
 
@@ -77,3 +78,12 @@ def test_large_class_and_empty_table(spark):
     assert {r["class_id"] for r in rows if r["doc_id"] < 400} == {0}
     assert all(r["class_id"] == r["doc_id"] for r in rows if r["doc_id"] >= 400)
     assert near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_all_similar_texts_of_different_classes_are_paired(spark):
+    rng = random.Random(6)
+    base = prose(150, 8)
+    texts = [" ".join(edited(base, 1, rng)) for _ in range(40)] + [" ".join(base[:60] + prose(90, i)) for i in range(12)]
+    classes = documents(spark, texts).withColumn("label", F.col("doc_id"))
+    pairs = {tuple(r) for r in _sharing_rare_runs(classes).collect()}
+    assert pairs == {(a, b) for b in range(40) for a in range(b)}
