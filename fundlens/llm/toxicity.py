@@ -27,8 +27,10 @@ SUPPORT, PURITY = 4, 0.9
 TOXIC_SAMPLE, OTHER_SAMPLE = 3_000, 9_000
 #: Characters around a match that are searched for signs of quotation.
 WINDOW = 40
-#: Signs that a term is mentioned rather than used: quotation marks and words of reporting.
-OPENING, CLOSING = "\"“„«‘'", "\"”“»’'"
+#: Signs that a term is mentioned rather than used: quotation marks, with those that close them, and words of reporting.
+QUOTES = {'"': '"', "“": "”", "„": "“”", "«": "»", "‘": "’", "'": "'"}
+#: Quotation marks and line ends; an apostrophe between two letters is neither.
+MARK = re.compile(r"[\"“”„«»‘\n]|(?<![^\W_])['’]|['’](?![^\W_])")
 REPORTING = re.compile(
     r"\b(?:said|says|wrote|called|quote[ds]?|quoting|the words?|the term|sagte|schrieb|nannte|das wort"
     r"|dit|écrit|appelé|le mot|dijo|escribió|llamó|la palabra)\b",
@@ -123,12 +125,23 @@ class ToxicityModel:
         return score
 
 
+def in_quotes(text: str, start: int, end: int) -> bool:
+    """Whether the marks next to a place in a text, on both sides, are a pair of quotation marks around it."""
+    before = [m.start() for m in MARK.finditer(text, max(0, start - WINDOW), start + 1)]
+    after = MARK.search(text, end, end + WINDOW)
+    if not before or not after:
+        return False
+    i, j = before[-1], after.start()
+    opens = text[i] not in "\"'" or not (text[i + 1].isspace() or text[max(0, i - 1) : i].isalnum())
+    closes = text[j] not in "\"'’" or not (text[j - 1].isspace() or text[j + 1 : j + 2].isalnum())
+    return text[j] in QUOTES.get(text[i], "") and opens and closes
+
+
 def only_quoted(text: str, word: str) -> bool:
     """Whether every mention of a word stands in quotation marks or after a word of reporting."""
     for match in re.finditer(rf"(?<![^\W_]){re.escape(word)}(?![^\W_])", text, re.IGNORECASE):
-        before, after = text[max(0, match.start() - WINDOW) : match.start()], text[match.end() : match.end() + WINDOW]
-        marks = re.search(rf"[{OPENING}][^{OPENING}{CLOSING}\n]*$", before) and re.match(rf"[^{OPENING}{CLOSING}\n]*[{CLOSING}]", after)
-        if not (marks or REPORTING.search(before)):
+        before = text[max(0, match.start() - WINDOW) : match.start()]
+        if not (in_quotes(text, *match.span()) or REPORTING.search(before)):
             return False
     return True
 

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from fundlens.llm import queries
-from fundlens.llm.toxicity import StemAutomaton, learn, toxicity, without_toxic
+from fundlens.llm.toxicity import StemAutomaton, learn, only_quoted, toxicity, without_toxic
 from tests.llm.rows import ODD, documents, prose
 
 
@@ -53,6 +53,14 @@ def test_use_misspelling_and_quotation(spark):
     assert learn(labelled.limit(0)).exact == {}
 
 
+def test_apostrophes_are_not_quotation_marks():
+    used = ["You're a grumfel and I don't care", "c'est un grumfel et j'en ris", "You’re a grumfel, aren’t you", "l'grumfel d'or",
+            'the dogs\' grumfel isn\'t here\'', '"Hello," you grumfel, "bye"', "“Hello grumfel'"]
+    quoted = ["the sign 'grumfel' here", "a “grumfel” here", "it's 'a grumfel, isn't it' here", "« un grumfel »", "„du grumfel“", '"grumfel"']
+    assert not [t for t in used if only_quoted(t, "grumfel")]
+    assert not [t for t in quoted if not only_quoted(t, "grumfel")]
+
+
 def test_held_out_accuracy(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     rows = queries.toxicity_scores(spark, sf001).where("held_out").join(labels, "doc_id").where("toxic is not null").collect()
