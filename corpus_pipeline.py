@@ -31,8 +31,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps documents of which less than a twentieth is text of the benchmark in ``sf_dir``."""
-    found = decontamination.contamination(docs, queries.table(spark, sf_dir, "benchmark"))
-    return _without(docs, found.where(decontamination.is_contaminated()))
+    return decontamination.without_contaminated(docs, queries.table(spark, sf_dir, "benchmark"))
 
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

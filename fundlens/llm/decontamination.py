@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,7 +55,10 @@ def _marks(words: np.ndarray, short: list[int], whole: bool) -> tuple[np.ndarray
 
 
 def _marked(df: DataFrame, key: str, short: list[int], seen: np.ndarray | None) -> DataFrame:
-    """(key, n_words, marks): each text's hashes and their places; ``seen`` filters them."""
+    """(row, key, text, n_words, marks): each text's hashes and their places; ``seen`` filters them.
+
+    Every row has its own number, whatever its key.  Texts without marks are left out.
+    """
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,13 +79,16 @@ def _marked(df: DataFrame, key: str, short: list[int], seen: np.ndarray | None)
                 [pa.array(np.concatenate(hashes).view(np.int64)), pa.array(np.concatenate(places).astype(np.int32))],
                 ["hash", "place"],
             )
+            texts = pc.if_else(pa.array(np.diff(ends) > 0), batch.column(1), pa.scalar(None, batch.column(1).type))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), marks)],
-                [key, "n_words", "marks"],
+                [batch.column(0), texts, pa.array(counts, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), marks)],
+                [key, "text", "n_words", "marks"],
             )
 
     kind = df.schema[key].dataType.simpleString()
-    return df.select(key, "text").mapInArrow(mark, f"{key} {kind}, n_words long, marks array<struct<hash: long, place: int>>")
+    columns = f"{key} {kind}, text string, n_words long, marks array<struct<hash: long, place: int>>"
+    marked = df.select(key, "text").mapInArrow(mark, columns)
+    return stored(marked.select(F.monotonically_increasing_id().alias("row"), "*"), "contamination")
 
 
 def _filter_bits(items: DataFrame) -> np.ndarray:
@@ -130,28 +137,26 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``n_hit`` counts the document's words inside any occurrence of a window, and
     ``item_ids`` lists the items (as text, sorted, each once) that occur.  Null and
     empty texts have no words and match nothing, as do items without an id; an empty
-    benchmark matches nothing.  Rows that repeat a doc_id are each reported, with the
-    hits of one of them if their texts differ.  Other columns are ignored.
+    benchmark matches nothing.  Each row is judged by its own text, whether its doc_id is
+    null, repeated or neither.  Other columns are ignored.
     """
     ids = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where(F.col("item_id").isNotNull())
-    items = stored(_marked(ids, "item_id", [], None), "contamination")
+    items = _marked(ids, "item_id", [], None)
     short = [r[0] for r in items.where(F.col("n_words").between(1, SPAN - 1)).select("n_words").distinct().collect()]
-    marked = stored(_marked(documents, "doc_id", sorted(short), _filter_bits(items)), "contamination")
-    counts = marked.select("doc_id", "n_words")
+    marked = _marked(documents, "doc_id", sorted(short), _filter_bits(items))
 
-    doc_marks = marked.select("doc_id", F.explode("marks").alias("m")).select("doc_id", "m.hash", "m.place")
-    item_marks = items.select("item_id", F.explode("marks").alias("m")).select(
-        "item_id", "m.hash", F.col("m.place").alias("item_place")
+    doc_marks = marked.select("row", F.explode("marks").alias("m")).select("row", "m.hash", "m.place")
+    item_marks = items.select(F.col("row").alias("item"), F.explode("marks").alias("m")).select(
+        "item", "m.hash", F.col("m.place").alias("item_place")
     )
     pairs = (
         doc_marks.join(item_marks, "hash")
-        .groupBy("doc_id", "item_id")
+        .groupBy("row", "item")
         .agg(F.collect_set(F.struct("place", "item_place")).alias("places"))
-        .join(ids, "item_id")
-        .groupBy("doc_id")
+        .join(items.select(F.col("row").alias("item"), "item_id", "text"), "item")
+        .groupBy("row")
         .agg(F.collect_list(F.struct("item_id", "text", "places")).alias("items"))
     )
-    doc_type = documents.schema["doc_id"].dataType.simpleString()
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,17 +165,16 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 n, found = _matched(words_of(row.column(1)[0].as_py()), row.column(2)[0].as_py())
                 yield pa.RecordBatch.from_arrays(
                     [row.column(0), pa.array([n], pa.int64()), pa.array([found], pa.list_(pa.string()))],
-                    ["doc_id", "n_hit", "item_ids"],
+                    ["row", "n_hit", "item_ids"],
                 )
 
     extended = (
-        documents.select("doc_id", "text")
-        .join(stored(pairs, "contamination"), "doc_id")
-        .mapInArrow(extend, f"doc_id {doc_type}, n_hit long, item_ids array<string>")
+        marked.select("row", "text")
+        .join(stored(pairs, "contamination"), "row")
+        .mapInArrow(extend, "row long, n_hit long, item_ids array<string>")
         .where("n_hit > 0")
-        .dropDuplicates(["doc_id"])
     )
-    return counts.join(extended, "doc_id", "left").select(
+    return marked.select("row", "doc_id", "n_words").join(extended, "row", "left").select(
         "doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
@@ -181,3 +185,11 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 def is_contaminated() -> Column:
     """Whether at least a twentieth of a document's words, and not none, are benchmark text."""
     return (F.col("n_hit") > 0) & (F.col("n_hit") * 20 >= F.col("n_words"))
+
+
+def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``documents``, with all their columns, of which less than a twentieth is benchmark text."""
+    document = F.struct(*documents.columns).alias("document")
+    rows = stored(documents.select(F.monotonically_increasing_id().alias("row"), document), "contamination")
+    found = contamination(rows.select(F.col("row").alias("doc_id"), "document.text"), benchmark).where(is_contaminated())
+    return rows.join(found.select(F.col("doc_id").alias("row")), "row", "left_anti").select("document.*")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from fundlens.llm.decontamination import SPAN, contamination
+from fundlens.llm.decontamination import SPAN, contamination, without_contaminated
 from fundlens.llm.words import words_of
 from tests.llm.rows import ODD, documents, prose
 
@@ -47,3 +47,13 @@ def test_empty_tables(spark):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert [r["n_hit"] for r in contamination(documents(spark, ["a b c"]), benchmark).collect()] == [0]
     assert contamination(documents(spark, []), benchmark).count() == 0
+
+
+def test_rows_with_repeated_or_missing_ids_are_judged_by_their_own_text(spark):
+    items = [(1, " ".join(prose(30, 1))), (1, " ".join(prose(15, 2)))]
+    texts = [" ".join(prose(50, 3)) + " " + items[0][1], "short text", items[1][1], " ".join(prose(20, 4)), items[0][1]]
+    rows = list(zip((7, 7, 7, None, None), texts, strict=True))
+    docs, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = sorted((r["doc_id"] or 0, *tuple(r)[1:]) for r in contamination(docs, benchmark).collect())
+    assert found == sorted((i or 0, *brute_force(t, items)) for i, t in rows)
+    assert {r["text"] for r in without_contaminated(docs, benchmark).collect()} == {texts[1], texts[3]}
