@@ -3,7 +3,9 @@
 Every detected value gets a replacement of its own type and format, made from a keyed
 hash: the same value is replaced alike everywhere, different values never by the same
 surrogate, and no surrogate is a value that the corpus itself holds.  Names keep the
-gender of their title and the script they are written in.
+gender of their title and the script they are written in.  Names are found by a title;
+where a text mentions them again without it, in full or in part, the matching part of
+the same surrogate takes their place.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from fundlens.sources.storage import stored
 TITLES = {
     "m": ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Г-н", "Господин"),
     "f": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Г-жа", "Госпожа"),
+    "any": ("Dr", "Prof", "Professor", "Д-р", "Доктор", "Профессор"),
 }
 GIVEN = {
     "m": ("Adam", "Bruno", "Carl", "Daniel", "Emil", "Felix", "Hugo", "Leon", "Martin", "Oscar", "Paul", "Victor"),
@@ -28,7 +31,9 @@ SYLLABLES = {
     "cyrillic": ("бар", "вел", "гор", "дан", "зер", "кол", "лав", "мир", "нев", "пол", "рат", "сав", "тар", "фед", "хар", "шен"),
 }
 
-_TITLE = "|".join(t for titles in TITLES.values() for t in titles)
+_TITLE = rf"(?:(?:{'|'.join(t for titles in TITLES.values() for t in titles)})\.? )+"
+#: A given or family name, without the 's of a possessive.
+_NAME = r"\p{Lu}(?:\p{L}|['’-](?=\p{L})(?!s(?!\p{L})))+"
 #: What each type looks like; where several fit, the first counts.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
@@ -41,10 +46,10 @@ PATTERNS = {
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}(?!\d)"
     r"|(?<![\p{L}\p{N}])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)",
     "card": r"(?<![\p{L}\p{N}])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
-    "name": rf"(?<![\p{{L}}\p{{N}}])(?:{_TITLE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
+    "name": rf"(?<![\p{{L}}\p{{N}}]){_TITLE}{_NAME}(?: {_NAME})?",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
-_LEAD = rf"^(?:(?:{_TITLE})\.? |AKIA|gh._|sk-|xox.-|(?i:(?:password|passwd|pwd|secret|token|api[_-]?key)\s*[=:]\s*[\"']?))"
+_LEAD = rf"^(?:{_TITLE}|AKIA|gh._|sk-|xox.-|(?i:(?:password|passwd|pwd|secret|token|api[_-]?key)\s*[=:]\s*[\"']?))"
 
 
 def _kind(value: Column) -> Column:
@@ -114,7 +119,9 @@ def _name(value: Column, digest: Column, attempt: Column) -> Column:
     """The title, a given name of its gender if there was one, and a made-up family name."""
     title = F.regexp_extract(value, _LEAD, 0)
     names = F.split(value.substr(F.length(title) + 1, F.length(value)), " ")
-    cyrillic, female = value.rlike(r"\p{IsCyrillic}"), F.regexp_replace(title, r"\.? $", "").isin(*TITLES["f"])
+    cyrillic = value.rlike(r"\p{IsCyrillic}")
+    female, male = (title.rlike(rf"(?:^| )(?:{'|'.join(TITLES[g])})\.? ") for g in "fm")
+    female = female | (~male & (_byte(digest, 29) % 2 == 0))
 
     def pick(choices: tuple[str, ...], i: int | Column) -> Column:
         return F.element_at(F.array(*map(F.lit, choices)), _byte(digest, i) % len(choices) + 1)
@@ -154,6 +161,30 @@ def surrogates(values: DataFrame, key: str) -> DataFrame:
         table = stored(attempts.select("*", drawn), "personal_data")
 
 
+def _without_title(name: Column) -> Column:
+    return F.regexp_replace(name, rf"^{_TITLE}", "")
+
+
+def _name_parts(values: Column) -> Column:
+    """(old, new) for all that a text may call its names: in full first, then by family and given name."""
+    names = F.transform(
+        F.filter(values, lambda v: v["kind"] == "name"),
+        lambda v: F.struct(_without_title(v["value"]).alias("old"), _without_title(v["surrogate"]).alias("new")),
+    )
+    full = F.filter(names, lambda n: F.contains(n["old"], F.lit(" ")))
+
+    def part(of: Column, i: int) -> Column:
+        return F.transform(
+            of, lambda n: F.struct(*(F.element_at(F.split(n[c], " "), i).alias(c) for c in ("old", "new")))
+        )
+
+    return F.concat(full, part(full, -1), part(full, 1), part(names, -1))
+
+
+def _new_name(old: Column) -> Column:
+    return F.element_at("parts.new", F.array_position("parts.old", old).cast("int"))
+
+
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """``documents`` with surrogates in ``text``, and ``replaced``: the number of values replaced.
 
@@ -170,17 +201,42 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     )
     places = found.select("text_key", F.posexplode("values").alias("place", "value"))
     table = surrogates(places, key)
-    in_order = F.array_sort(F.collect_list(F.struct("place", "surrogate")))["surrogate"]
-    changes = stored(places.join(table, "value").groupBy("text_key").agg(in_order.alias("surrogates")), "personal_data")
+    in_order = F.array_sort(F.collect_list(F.struct("place", "value", "kind", "surrogate"))).alias("values")
+    lead = rf"^{_TITLE}"
+    replaced = F.transform(
+        "values",  # a title with a family name alone may mean someone named in full elsewhere in the text
+        lambda v: F.when(
+            (v["kind"] == "name") & ~F.contains(_without_title(v["value"]), F.lit(" ")),
+            F.concat(F.regexp_extract(v["value"], lead, 0), _new_name(_without_title(v["value"]))),
+        ).otherwise(v["surrogate"]),
+    )
+    mention = F.concat(
+        F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join(F.array_distinct("parts.old"), "|"), F.lit(r")(?![\p{L}\p{N}])")
+    )
+    changes = places.join(table, "value").groupBy("text_key").agg(in_order).withColumn("parts", _name_parts(F.col("values")))
+    changes = stored(
+        changes.select("text_key", "parts", replaced.alias("surrogates"), F.when(F.size("parts") > 0, mention).alias("mention")),
+        "personal_data",
+    )
 
     columns = [c for c in documents.columns if c != "replaced"]
     rows = documents.select(F.struct(*columns).alias("document"), F.sha2("text", 256).alias("text_key"))
-    between = F.split("document.text", ANY, -1)
+
+    def renamed(piece: Column) -> Column:
+        names = F.transform(F.regexp_extract_all(piece, F.col("mention"), F.lit(0)), _new_name)
+        kept = F.split(piece, F.col("mention"), -1)
+        return F.array_join(F.zip_with(kept, names, lambda k, n: F.concat(k, F.coalesce(n, F.lit("")))), "")
+
+    pieces = F.split("document.text", ANY, -1)
+    between = F.when(F.col("mention").isNull(), pieces).otherwise(F.transform(pieces, renamed))
+    mentions = F.aggregate(pieces, F.lit(0), lambda n, piece: n + F.size(F.regexp_extract_all(piece, F.col("mention"), F.lit(0))))
     text = F.array_join(
         F.zip_with(between, "surrogates", lambda piece, other: F.concat(piece, F.coalesce(other, F.lit("")))), ""
     )
     changed = F.when(F.col("surrogates").isNull(), F.col("document.text")).otherwise(text)
     return rows.join(changes, "text_key", "left").select(
         *(changed.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in columns),
-        F.coalesce(F.size("surrogates"), F.lit(0)).alias("replaced"),
+        F.when(F.col("surrogates").isNull(), 0)
+        .otherwise(F.size("surrogates") + F.when(F.col("mention").isNull(), 0).otherwise(mentions))
+        .alias("replaced"),
     )
