@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 #: Elements without text for readers, and those that frame an article.
 HIDDEN = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "select", "textarea", "button"}
-FRAMES = {"nav", "footer", "aside", "form", "dialog", "menu"}
+FRAMES = {"nav", "footer", "aside", "dialog", "menu"}
 #: Names in class, id and role that mark menus, notices, adverts and reader comments.
 MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe"
@@ -45,10 +45,10 @@ ITEMS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd
 class Node:
     """An element with its text and child elements in page order."""
 
-    __slots__ = ("tag", "marked", "parts", "parent", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "hidden", "marked", "parts", "parent", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Node | None = None, marked: bool = False):
-        self.tag, self.parent, self.marked, self.parts = tag, parent, marked, []
+    def __init__(self, tag: str, parent: Node | None = None, hidden: bool = False, marked: bool = False):
+        self.tag, self.parent, self.hidden, self.marked, self.parts = tag, parent, hidden, marked, []
 
     def children(self) -> list[Node]:
         return [p for p in self.parts if isinstance(p, Node)]
@@ -80,7 +80,7 @@ class PageTree(HTMLParser):
         values = dict(attrs)
         names = " ".join(values.get(k) or "" for k in ("class", "id", "role"))
         hidden = "hidden" in values or values.get("aria-hidden") == "true"
-        node = Node(tag, self.node, hidden or bool(names.strip() and MARKS.search(names)))
+        node = Node(tag, self.node, hidden, tag == "form" or bool(names.strip() and MARKS.search(names)))
         self.node.parts.append(node)
         if tag not in VOID:
             self.node = node
@@ -105,12 +105,12 @@ def in_article(node: Node | None) -> bool:
 
 
 def dropped(node: Node) -> bool:
-    """Whether an element frames the article rather than being part of it."""
+    """Whether readers do not see an element, or its tag says that it frames the article."""
     if node.tag in HIDDEN or node.tag in FRAMES:
         return True
     if node.tag == "header":
         return not in_article(node.parent)
-    return node.marked and node.tag not in ("article", "main")
+    return node.hidden and node.tag not in ("article", "main")
 
 
 def in_order(root: Node) -> list[Node]:
@@ -124,6 +124,16 @@ def in_order(root: Node) -> list[Node]:
     return out
 
 
+def drop_marked(nodes: list[Node]) -> None:
+    """Takes out marked elements, but none that the densest element is in."""
+    node, around = max(nodes, key=lambda n: (n.total, n.chars)), set()
+    while node:
+        around.add(node)
+        node = node.parent
+    for node in nodes:
+        node.parts = [p for p in node.parts if isinstance(p, str) or not p.marked or p in around or p.tag in ("article", "main")]
+
+
 def measure(root: Node) -> list[Node]:
     """Sets the densities of all elements that stay and returns them."""
     nodes = in_order(root)
@@ -147,8 +157,7 @@ def measure(root: Node) -> list[Node]:
 
 def main_node(nodes: list[Node]) -> tuple[Node, float]:
     """The element with the largest summed density, and the smallest density above it."""
-    articles = [n for n in nodes if n.tag in ("article", "main") and n.chars]
-    best = max(articles or nodes, key=lambda n: (n.total, n.chars))
+    best = max(nodes, key=lambda n: (n.total, n.chars))
     while best.tag in INLINE or best.tag in ("p", "h1", "h2", "h3", "li", "blockquote") and best.parent:
         best = best.parent
     least, node = best.density, best
@@ -192,6 +201,7 @@ def extract(html: str | None) -> str:
     page = PageTree()
     page.feed(html)
     page.close()
+    drop_marked(measure(page.root))
     nodes = measure(page.root)
     if not page.root.chars:
         return ""

@@ -30,6 +30,16 @@ def test_odd_pages(html, text):
     assert extract(html) == text
 
 
+@pytest.mark.parametrize(
+    "page",
+    ["<div class='layout has-sidebar'><article>{}</article><div class=sidebar>Other pages</div></div>",
+     "<form action=/><div>{}</div></form>",
+     "<div>{}</div><section><article><a href=/1>One teaser</a></article><article><a href=/2>Another teaser</a></article></section>"],
+)
+def test_names_and_tags_do_not_hide_the_densest_text(page):
+    assert extract(page.format(ARTICLE)) == TEXT
+
+
 def test_each_row_has_a_result(spark):
     rows = [(1, "u", "<p>a</p>", "x"), (1, "u", "<p>a</p>", "x"), (2, None, None, "x")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
