@@ -1,7 +1,9 @@
-"""License notices in documents: set phrases, and blocks that contain a known notice.
+"""License notices in documents: set phrases, and passages that contain a known notice.
 
-Notices are found by an exact set-similarity join.  A block (a line of text) matches a
-notice when it holds at least ``THRESHOLD`` of the notice's distinct words.  With the
+Notices are found by an exact set-similarity join.  A text matches a
+notice when some window of it, twice as long as the longest notice, holds at least
+``THRESHOLD`` of the notice's distinct words, wherever its lines break.  Blocks of two
+windows' length overlap so that each window is in one.  With the
 words of a notice ordered from rare to common in the corpus, a matching block must
 hold one of the first few; only blocks that do are joined to the notice by that word,
 and of those only the ones whose size and first common word leave enough words to
@@ -48,6 +50,11 @@ def _places(words: Column, phrase: str) -> Column:
     return F.filter(starts, lambda i: F.slice(words, i + 1, len(parts)) == _strings(parts))
 
 
+def window_words(notices: dict[str, str]) -> int:
+    """Words among which those of a notice must stand."""
+    return 2 * max((len(words_of(n)) for n in notices), default=1)
+
+
 def _prefixes(texts: DataFrame, notices: dict[str, str]) -> list[tuple]:
     """(token, place, notice, label, words, least) for each notice's words that a matching block needs one of."""
     known = sorted({w for n in notices for w in words_of(n)})
@@ -68,7 +75,7 @@ def license_scan(documents: DataFrame, phrases: dict[str, str] = PHRASES, notice
     Returns doc_id, n_words, n_base (places of all phrases), first_word and last_word
     (their smallest and largest start, null without places), base_labels and labels
     (arrays, sorted, each label once) and score: the largest share of a notice found in
-    one block, 1 where a phrase stands, else 0.  Null and empty texts have no words and
+    one window, 1 where a phrase stands, else 0.  Null and empty texts have no words and
     no labels.  Each row is judged for itself, repeated or not; other columns are ignored.
     """
     spark = documents.sparkSession
@@ -85,8 +92,12 @@ def license_scan(documents: DataFrame, phrases: dict[str, str] = PHRASES, notice
     split_words = F.when(has_phrase, F.split("words", " "))
     found = F.array(*(_places(F.col("split_words"), p) for p in phrases))
     any_token = F.col("words").rlike(rf"(?:^| )(?:{'|'.join(tokens)})(?: |$)")
-    lines = F.transform(F.split("text", "\n"), lambda b: F.array_distinct(F.split(spaced_words(b), " ")))
-    blocks = F.when(any_token, F.filter(lines, lambda b: F.arrays_overlap(b, _strings(tokens))))
+    span = window_words(notices)
+    parts = F.regexp_extract_all("words", F.lit(rf"(?:[^ ]++(?: |$)){{1,{span}}}+"), F.lit(0))
+    pairs = F.zip_with(
+        parts, F.slice(parts, 2, F.size(parts)), lambda a, b: F.split(F.trim(F.concat(a, F.coalesce(b, F.lit("")))), " ")
+    )
+    blocks = F.when(any_token, F.filter(pairs, lambda b: F.arrays_overlap(b, _strings(tokens))))
     scanned = stored(
         texts.select("doc_id", "words", blocks.alias("blocks"), split_words.alias("split_words")).select(
             F.monotonically_increasing_id().alias("row"),
@@ -103,10 +114,16 @@ def license_scan(documents: DataFrame, phrases: dict[str, str] = PHRASES, notice
         .select("row", F.posexplode("blocks").alias("block", "block_words"))
         .select("*", F.explode(F.array_intersect("block_words", _strings(tokens))).alias("token"))
     )
-    shared = F.size(F.array_intersect("block_words", "notice_words"))
+    shared = F.array_max(
+        F.transform(
+            F.sequence(F.lit(1), F.lit(span)),
+            lambda i: F.size(F.array_intersect(F.slice("block_words", i, span), "notice_words")),
+        )
+    )
     matches = (
         block.join(F.broadcast(table), "token")  # one row for each word of the notices given
         .where((F.size("block_words") >= F.col("least")) & (F.size("notice_words") - F.col("place") >= F.col("least")))
+        .where(F.size(F.array_intersect("block_words", "notice_words")) >= F.col("least"))
         .withColumn("shared", shared)
         .where(F.col("shared") >= F.col("least"))
         .groupBy("row")

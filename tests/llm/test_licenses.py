@@ -1,10 +1,10 @@
-"""License phrases and notices against a search of every word and every line."""
+"""License phrases and notices against a search of every word and every window."""
 
 from __future__ import annotations
 
 import math
 
-from fundlens.llm.licenses import NOTICES, PHRASES, THRESHOLD, license_scan
+from fundlens.llm.licenses import NOTICES, PHRASES, THRESHOLD, license_scan, window_words
 from fundlens.llm.words import words_of
 from tests.llm.rows import ODD, documents, prose
 
@@ -30,10 +30,11 @@ def brute_force(text: str | None) -> tuple:
         found = [i for i in range(len(words)) if words[i : i + len(parts)] == parts]
         places += found
         base |= {label} if found else set()
-    for line in (text or "").split("\n"):
+    span = window_words(NOTICES)
+    for i in range(max(1, len(words) - span + 1)):
         for notice, label in NOTICES.items():
             wanted = set(words_of(notice))
-            if len(wanted & set(words_of(line))) >= math.ceil(len(wanted) * THRESHOLD):
+            if len(wanted & set(words[i : i + span])) >= math.ceil(len(wanted) * THRESHOLD):
                 labels.add(label)
     return len(words), len(places), min(places, default=None), max(places, default=None), sorted(base), sorted(base | labels)
 
@@ -46,5 +47,11 @@ def test_equals_brute_force(spark):
         assert 0 <= row["score"] <= 1 and (row["score"] > 0) == bool(row["labels"])
 
 
+def test_notices_that_run_over_lines(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"
+    texts = [" ".join(prose(n, n)) + "\n" + bsd + " " + " ".join(prose(50, 3)) for n in range(0, 70, 9)]
+    assert [r["labels"] for r in license_scan(documents(spark, texts)).collect()] == [["bsd"]] * len(texts)
+
+
 def test_empty_table(spark):
     assert license_scan(documents(spark, [])).count() == 0
