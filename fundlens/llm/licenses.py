@@ -2,7 +2,8 @@
 
 Notices are found by an exact set-similarity join.  A text matches a
 notice when some window of it, twice as long as the longest notice, holds at least
-``THRESHOLD`` of the notice's distinct words, wherever its lines break.  Blocks of two
+``THRESHOLD`` of the notice's distinct words, wherever its lines break, and also what
+tells the notice from others like it, such as the version.  Blocks of two
 windows' length overlap so that each window is in one.  With the
 words of a notice ordered from rare to common in the corpus, a matching block must
 hold one of the first few; only blocks that do are joined to the notice by that word,
@@ -39,6 +40,24 @@ NOTICES = {
 }
 
 
+def _version(name: str, number: int) -> str:
+    """The first version named after a license, one joined to it by "or" or "and", or one "of the" license."""
+    other = r"(?: (?:version )?\d (?:or|and))?"
+    return rf"\b{number}(?: 0)? of the {name}\b|\b{name}(?: (?!version |\d)[^ ]+)*{other} (?:version )?{number}\b"
+
+
+#: What tells apart notices that share most of their words: a pattern for the words of a text, by label.
+TELLING = {
+    "apache-2.0": _version("apache", 2),
+    "gpl-3.0": _version("gnu general public license", 3),
+    "gpl-2.0": _version("gnu general public license", 2),
+    "mpl-2.0": _version("mozilla public license", 2),
+    "cc-by-nc-4.0": r"\bby nc(?: version| international| license)* 4\b",
+    "cc-by-sa-4.0": r"\bby sa(?: version| international| license)* 4\b",
+    "cc-by-4.0": r"\b(?:by|attribution)(?: version| international| license)* 4\b",
+}
+
+
 def _strings(values) -> Column:
     return F.array(*(F.lit(v) for v in values)).cast("array<string>")
 
@@ -56,7 +75,7 @@ def window_words(notices: dict[str, str]) -> int:
 
 
 def _prefixes(texts: DataFrame, notices: dict[str, str]) -> list[tuple]:
-    """(token, place, notice, label, words, least) for each notice's words that a matching block needs one of."""
+    """(token, place, notice, label, words, least, telling) for each notice's words that a matching block needs one of."""
     known = sorted({w for n in notices for w in words_of(n)})
     held = F.array_intersect(F.split(F.col("words"), " "), _strings(known))
     counts = texts.select(F.explode(held).alias("word")).groupBy("word").count().collect()
@@ -65,7 +84,7 @@ def _prefixes(texts: DataFrame, notices: dict[str, str]) -> list[tuple]:
     for number, (notice, label) in enumerate(notices.items()):
         words = sorted(set(words_of(notice)), key=lambda w: (common.get(w, 0), w))
         least = -int(-len(words) * THRESHOLD // 1)
-        rows += [(w, i, number, label, words, least) for i, w in enumerate(words[: len(words) - least + 1])]
+        rows += [(w, i, number, label, words, least, TELLING.get(label, "")) for i, w in enumerate(words[: len(words) - least + 1])]
     return rows
 
 
@@ -82,7 +101,7 @@ def license_scan(documents: DataFrame, phrases: dict[str, str] = PHRASES, notice
     texts = documents.select("doc_id", "text", spaced_words(F.col("text")).alias("words"))
     prefixes = _prefixes(texts, notices)
     table = spark.createDataFrame(
-        prefixes, "token string, place int, notice int, label string, notice_words array<string>, least int"
+        prefixes, "token string, place int, notice int, label string, notice_words array<string>, least int, telling string"
     )
     tokens = sorted({p[0] for p in prefixes})
 
@@ -114,18 +133,20 @@ def license_scan(documents: DataFrame, phrases: dict[str, str] = PHRASES, notice
         .select("row", F.posexplode("blocks").alias("block", "block_words"))
         .select("*", F.explode(F.array_intersect("block_words", _strings(tokens))).alias("token"))
     )
-    shared = F.array_max(
-        F.transform(
-            F.sequence(F.lit(1), F.lit(span)),
-            lambda i: F.size(F.array_intersect(F.slice("block_words", i, span), "notice_words")),
-        )
-    )
+
+    def shared_in(window: Column) -> Column:
+        told = F.regexp_like(F.array_join(window, " "), F.col("telling"))
+        n = F.size(F.array_intersect(window, "notice_words"))
+        return F.when((n >= F.col("least")) & told, n)
+
+    starts = F.sequence(F.lit(1), F.lit(span))
+    shared = F.array_max(F.transform(starts, lambda i: shared_in(F.slice("block_words", i, span))))
     matches = (
         block.join(F.broadcast(table), "token")  # one row for each word of the notices given
         .where((F.size("block_words") >= F.col("least")) & (F.size("notice_words") - F.col("place") >= F.col("least")))
         .where(F.size(F.array_intersect("block_words", "notice_words")) >= F.col("least"))
         .withColumn("shared", shared)
-        .where(F.col("shared") >= F.col("least"))
+        .where(F.col("shared").isNotNull())
         .groupBy("row")
         .agg(F.collect_set("label").alias("notice_labels"), F.max(F.col("shared") / F.size("notice_words")).alias("share"))
     )

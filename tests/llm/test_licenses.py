@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+import re
 
-from fundlens.llm.licenses import NOTICES, PHRASES, THRESHOLD, license_scan, window_words
+from fundlens.llm.licenses import NOTICES, PHRASES, TELLING, THRESHOLD, license_scan, window_words
 from fundlens.llm.words import words_of
 from tests.llm.rows import ODD, documents, prose
 
@@ -34,7 +35,8 @@ def brute_force(text: str | None) -> tuple:
     for i in range(max(1, len(words) - span + 1)):
         for notice, label in NOTICES.items():
             wanted = set(words_of(notice))
-            if len(wanted & set(words[i : i + span])) >= math.ceil(len(wanted) * THRESHOLD):
+            told = re.search(TELLING.get(label, ""), " ".join(words[i : i + span]))
+            if told and len(wanted & set(words[i : i + span])) >= math.ceil(len(wanted) * THRESHOLD):
                 labels.add(label)
     return len(words), len(places), min(places, default=None), max(places, default=None), sorted(base), sorted(base | labels)
 
@@ -53,5 +55,18 @@ def test_notices_that_run_over_lines(spark):
     assert [r["labels"] for r in license_scan(documents(spark, texts)).collect()] == [["bsd"]] * len(texts)
 
 
+def test_notices_alike_are_told_apart(spark):
+    gpl = "licensed under the GNU General Public License, version"
+    cases = {
+        f"{gpl} 3": ["gpl-3.0"], f"{gpl} 2": ["gpl-2.0"], f"{gpl} 2 or version 3": ["gpl-2.0", "gpl-3.0"],
+        "Licensed under version 3 of the GNU General Public License": ["gpl-3.0"],
+        "Licensed under CC BY 4.0": ["cc-by-4.0"], "Licensed under CC BY-NC 4.0": ["cc-by-nc-4.0"],
+        "Licensed under CC BY-SA 4.0": ["cc-by-sa-4.0"], "Licensed under the Apache License, Version 1.0": [],
+    }
+    rows = license_scan(documents(spark, list(cases))).collect()
+    found = {r["doc_id"]: sorted(set(r["labels"]) - set(r["base_labels"])) for r in rows}
+    assert found == dict(enumerate(cases.values()))
+
+
 def test_empty_table(spark):
     assert license_scan(documents(spark, [])).count() == 0
