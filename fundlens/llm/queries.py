@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from fundlens.llm import (
     decontamination,
     licenses,
+    line_quality,
     main_text,
     near_duplicates,
     personal_data,
     tokens,
     top_k,
     toxicity,
+    whitening,
 )
 
 #: Documents that score at least this much are taken for toxic.
@@ -110,3 +112,26 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding on up to eight main directions with variance 1, one row for each direction."""
+    vectors = table(spark, folder, "embeddings")
+    model = whitening.fit(vectors, 8)
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    error = whitening.identity_error(vectors, model)
+    rows = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.expr("try_cast(deviation as long)").alias("deviation"),
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Simple measures of each document, and whether enough of it is left without its source's boilerplate."""
+    return line_quality.line_quality(table(spark, folder, "documents"))
