@@ -77,6 +77,15 @@ def letter_counts(codes: np.ndarray) -> np.ndarray:
     return np.minimum(counts[:, :-1], 255).astype(np.uint8)
 
 
+def _by_length(words: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(length, places, letter counts) of the words of each length, so that a long word does not widen the others."""
+    texts = np.array(words.to_pylist(), object)
+    lengths = np.array([len(w) for w in texts])
+    for length in np.unique(lengths).tolist():
+        at = np.flatnonzero(lengths == length)
+        yield length, at, letter_counts(codes_of(texts[at].tolist()))
+
+
 def grow(counts: np.ndarray, rows: np.ndarray, most: int) -> Tree:
     """The k-d tree of some ``rows``: each split is by the letter that halves them best, down to ``most`` rows.
 
@@ -166,10 +175,9 @@ def _borders(words: DataFrame) -> dict[int, Tree]:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(len(batch)):  # one by one: a long word must not widen the others
-                word = batch.column(0)[i].as_py()
-                raw = pa.array([letter_counts(codes_of([word])).tobytes()], pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array([len(word)], pa.int32()), raw], ["length", "counts"])
+            for length, _, counts in _by_length(batch.column(0)):
+                raw = pa.array([c.tobytes() for c in counts], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array([length] * len(raw), pa.int32()), raw], ["length", "counts"])
 
     sample = words.where(F.length("word").isin(many)).orderBy(F.xxhash64("word")).limit(SAMPLE).select("word")
     rows = sample.mapInArrow(counted, "length int, counts binary").toPandas()
@@ -187,11 +195,7 @@ def _visits(words: DataFrame, trees: dict[int, Tree]) -> DataFrame:
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = np.array(batch.column(0).to_pylist(), object)
-            lengths = np.array([len(w) for w in texts])
-            for length in np.unique(lengths).tolist():
-                at = np.flatnonzero(lengths == length)
-                counts = letter_counts(codes_of(texts[at].tolist()))
+            for length, at, counts in _by_length(batch.column(0)):
                 home = np.zeros(len(at), np.int64)
                 visits = []
                 for box, rows in _reached(trees[length], counts, 0, 0):
