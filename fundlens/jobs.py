@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlens.operators import (
+    allocation as _allocation,
     cashflow as _cashflow,
     fees as _fees,
     funds as _funds,
@@ -251,6 +252,16 @@ def fund_projected_cash_flow(spark: SparkSession, folder: str, as_of: datetime |
     return _cashflow.fund_projected_cash_flow(c.funds, c.bills, c.bill_amounts, balance, as_of)
 
 
+def receipt_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    c = _cat(spark, folder)
+    return _allocation.receipt_allocation(c.bills, c.payment_requests)
+
+
+def peak_arrears(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
+    c = _cat(spark, folder)
+    return _cashflow.peak_arrears(c.bills, c.bill_amounts, as_of)
+
+
 def member_payment_summary(spark: SparkSession, folder: str) -> DataFrame:
     c = _cat(spark, folder)
     return _cashflow.member_payment_summary(c.bills, c.members)
@@ -268,6 +279,10 @@ def collection_portfolio_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _rollups.collection_portfolio_summary(_cat(spark, folder))
 
 
+def portfolio_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return _rollups.portfolio_totals(_cat(spark, folder))
+
+
 def negative_balance_funds(spark: SparkSession, folder: str) -> DataFrame:
     return _rollups.negative_balance_funds(_cat(spark, folder))
 
@@ -293,6 +308,15 @@ def fund_rescission_survival(spark: SparkSession, folder: str, as_of: datetime |
     return _history.fund_rescission_survival(c.funds, c.fund_status_changes, as_of)
 
 
+def bill_member_status(spark: SparkSession, folder: str) -> DataFrame:
+    c = _cat(spark, folder)
+    return _history.bill_member_status(c.bills, c.member_status_changes)
+
+
+def status_outlook(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
+    return _history.status_outlook(_cat(spark, folder).fund_status_changes, as_of)
+
+
 # Payment requests ------------------------------------------------------------------------
 
 

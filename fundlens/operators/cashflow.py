@@ -235,3 +235,43 @@ def daily_transfer_totals(transfers: DataFrame, rules: Rules = DEFAULT_RULES) ->
             F.count(F.lit(1)).alias("transfers"),
         )
     )
+
+
+def peak_arrears(
+    bills: DataFrame, bill_amounts: DataFrame, as_of: _dt.datetime | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Per fund, the largest amount overdue at any midnight up to ``as_of``, the first day it stood so, and how many bills.
+
+    A bill is overdue from the first midnight after it fell due until it is settled.
+    These two days are its only effect, so the running totals pass over one row for each
+    fund and day and not over bills.
+    """
+    last = F.to_date(F.lit(as_of or rules.as_of).cast("timestamp_ntz"))
+    start = F.date_add(F.to_date("original_due_at"), 1)
+    settled_day = F.to_date("settled_at")
+    stop = F.when(F.col("settled_at") > settled_day.cast("timestamp_ntz"), F.date_add(settled_day, 1)).otherwise(settled_day)
+    overdue = (
+        bills.where(flag_filter("is_active", True) & (start <= last) & (F.col("settled_at").isNull() | (start < stop)))
+        .select("bill_id", "fund_id", start.alias("start"), stop.alias("stop"))
+        .join(bill_amounts.select("bill_id", F.coalesce("billed_amount", money_zero()).alias("amount")), "bill_id", "left")
+    )
+    amount = F.coalesce("amount", money_zero())
+    changes = F.array(
+        F.struct(F.col("start").alias("day"), amount.alias("amount"), F.lit(1).alias("bills")),
+        F.struct(F.col("stop").alias("day"), (-amount).alias("amount"), F.lit(-1).alias("bills")),
+    )
+    daily = (
+        overdue.select("fund_id", F.explode(changes).alias("change"))
+        .select("fund_id", "change.*")
+        .where(F.col("day") <= last)
+        .groupBy("fund_id", "day")
+        .agg(money_sum("amount").alias("amount"), F.sum("bills").alias("bills"))
+    )
+    upto = Window.partitionBy("fund_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    standing = daily.select(
+        "fund_id", "day", F.sum("amount").over(upto).cast(SUM_TYPE).alias("amount"), F.sum("bills").over(upto).alias("bills")
+    ).where(F.col("bills") > 0)
+    peak = F.max_by(F.struct("day", "amount", "bills"), F.struct("amount", -F.unix_date("day")))
+    return standing.groupBy("fund_id").agg(peak.alias("peak")).select(
+        "fund_id", F.col("peak.day").alias("peak_day"), F.col("peak.amount").alias("peak_amount"), F.col("peak.bills").alias("peak_bills")
+    )

@@ -1,4 +1,4 @@
-"""Analyses of status histories: member churn and how long funds last."""
+"""Analyses of status histories: member churn, status when bills fell due, how long funds last and where they are heading."""
 
 from __future__ import annotations
 
@@ -85,3 +85,77 @@ def fund_rescission_survival(
         .where(F.col("rescinded") > 0)
         .select("client_type", "duration_days", "at_risk", "rescinded", survival.alias("survival"))
     )
+
+
+def bill_member_status(bills: DataFrame, status_changes: DataFrame) -> DataFrame:
+    """Each bill with the status its member had when it fell due, and since when.
+
+    Every entry of a history holds from its own time to that of the next, so a bill meets
+    one entry at most.  Bills without a member, or due before the member's first entry,
+    have neither status nor date.
+    """
+    history = Window.partitionBy("member_id").orderBy("changed_at", "change_id")
+    entries = status_changes.select(
+        "member_id",
+        F.col("status").alias("status_at_due"),
+        F.col("changed_at").alias("status_since"),
+        F.lead("changed_at").over(history).alias("until"),
+    )
+    due = F.col("original_due_at")
+    in_force = (
+        (bills["member_id"] == entries["member_id"]) & (due >= F.col("status_since")) & (F.col("until").isNull() | (due < F.col("until")))
+    )
+    return bills.join(entries, in_force, "left").select(
+        "bill_id", "fund_id", bills["member_id"], "original_due_at", "status_at_due", "status_since"
+    )
+
+
+def status_outlook(
+    status_changes: DataFrame, as_of: _dt.datetime | None = None, months: int = 12, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Expected share of funds in each status in the coming months, if they keep changing as they have so far.
+
+    Starts from the last month that ended by ``as_of``.  Moves from each month's end to the
+    next are counted for every two statuses; a fund that stays counts as a move as well.
+    Only these counts, one for each two status codes, are brought together to project them.
+    """
+    month_of = F.trunc(F.lit(as_of or rules.as_of).cast("timestamp_ntz").cast("date"), "month")
+    base = F.add_months(month_of, -1)
+    last = F.max(F.struct("changed_at", "change_id", "status"))["status"]
+    history = Window.partitionBy("fund_id").orderBy("month")
+    held = (
+        status_changes.where(F.col("changed_at") < month_of.cast("timestamp_ntz"))
+        .groupBy("fund_id", month_start("changed_at").alias("month"))
+        .agg(last.alias("status"))
+        .select("status", F.struct(F.lead("month").over(history).alias("month"), F.lead("status").over(history).alias("status")).alias("next"), "month")
+    )
+    stays = F.months_between(F.coalesce("next.month", base), "month").cast("bigint") - F.when(F.col("next.month").isNotNull(), 1).otherwise(0)
+    moves = F.array(
+        F.struct(F.col("status").alias("to"), stays.alias("n"), F.col("next.month").isNull().cast("bigint").alias("now")),
+        F.struct(F.col("next.status").alias("to"), F.col("next.month").isNotNull().cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("now")),
+    )
+    counts = (
+        held.select("status", F.explode(moves).alias("move"))
+        .groupBy("status", "move.to")
+        .agg(F.sum("move.n").alias("n"), F.sum("move.now").alias("now"))
+        .select("status", "to", "n", "now", base.alias("base"))
+        .collect()
+    )
+    spark = status_changes.sparkSession
+    columns = "months_ahead int, month date, status int, expected_share double"
+    if not counts:
+        return spark.createDataFrame([], columns)
+    statuses = sorted({r["status"] for r in counts}, key=lambda s: (s is None, s))
+    moved = {s: sum(r["n"] for r in counts if r["status"] == s) for s in statuses}
+    funds = sum(r["now"] for r in counts)
+    shares = {s: sum(r["now"] for r in counts if r["status"] == s) / funds for s in statuses}
+    rows, month = [], counts[0]["base"]
+    for ahead in range(months + 1):
+        rows += [(ahead, month, s, shares[s]) for s in statuses]
+        month = (month + _dt.timedelta(days=31)).replace(day=1)
+        after = {s: shares[s] if not moved[s] else 0.0 for s in statuses}
+        for r in counts:
+            if r["n"]:
+                after[r["to"]] += shares[r["status"]] * r["n"] / moved[r["status"]]
+        shares = after
+    return spark.createDataFrame(rows, columns)

@@ -122,7 +122,7 @@ def portfolio_projection(cat: Catalog, rules: Rules = DEFAULT_RULES) -> DataFram
 
 
 def portfolio_actuals_rows(cat: Catalog, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The actuals report plus the franchise id and collection portfolio of each fund."""
+    """The actuals report plus the franchise id, collection portfolio and client type of each fund."""
     scope = fundops.actuals_scope(cat.funds, cat.franchises, rules)
     fee = fees.current_fee(cat.fund_fees, rules)
     terms = ledger.ledger_terms(cat.bills, cat.payment_requests, cat.bank_fees, cat.transfers, rules)
@@ -140,6 +140,7 @@ def portfolio_actuals_rows(cat: Catalog, rules: Rules = DEFAULT_RULES) -> DataFr
         *ledger.balance_columns(),
         "franchise_id",
         "collection_portfolio",
+        "client_type",
     )
 
 

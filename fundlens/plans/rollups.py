@@ -135,3 +135,14 @@ def fund_metrics(cat: Catalog, rules: Rules = DEFAULT_RULES) -> DataFrame:
         F.coalesce(F.col("main_event_members"), F.lit(0)).cast("bigint").alias("main_event_members"),
         F.coalesce(F.col("plan_value_total"), F.lit(0).cast(total)).alias("plan_value_total"),
     )
+
+
+def portfolio_totals(cat: Catalog, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The actuals report totalled by franchise, collection portfolio and client type, with all subtotals.
+
+    A null in one of the three columns covers all its values; the report lists no fund
+    without them.
+    """
+    sums = {name: F.sum(name).cast("decimal(38,2)").alias(name) for name in ("total_credit", "total_debit", "projected_balance")}
+    rows = reports.portfolio_actuals_rows(cat, rules)
+    return rows.cube("franchise_id", "collection_portfolio", "client_type").agg(F.count(F.lit(1)).alias("funds"), *sums.values())

@@ -27,6 +27,27 @@ def test_pages_concatenate_to_the_sorted_report(spark, sf001):
         assert len(full) == getattr(jobs, name)(spark, sf001).count()
 
 
+def test_deep_pages_are_read_by_position(spark, odd):
+    """Pages of all sizes join up, and none of their plans sorts or keeps the rows before the page."""
+    report = reports.fee_payments(Catalog.parquet(spark, odd))
+    keys = reports.REPORT_ORDER["fee_payments"]
+    full = [tuple(r) for r in output.report_order(report, keys).collect()]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as many parts as a large report has
+    ordered = output.ordered_report(report, keys)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(ordered.parts) > 1 and sum(n for *_, n in ordered.parts) == len(full) > 20
+    for size in (1 + len(full) // 7, len(full) - 1, len(full) + 5):
+        pages = [tuple(r) for at in range(0, len(full) + size, size) for r in ordered.page(size, at).collect()]
+        assert pages == full
+    page = ordered.page(3, len(full) - 5)
+    assert [tuple(r) for r in page.collect()] == full[-5:-2]
+    plan = page._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(place), GreaterThanOrEqual(place" in plan and "TakeOrdered" not in plan and "Limit" not in plan
+    assert ordered.page(0, 3).count() == 0 == ordered.page(5, 10**6).count()
+    with pytest.raises(ValueError):
+        ordered.page(-1, 0)
+
+
 def test_json_export_round_trips(spark, odd):
     cat = Catalog.parquet(spark, odd)
     folder = tempfile.mkdtemp()
