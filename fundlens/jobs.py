@@ -30,7 +30,7 @@ from fundlens.plans import output as _output, reports as _reports, rollups as _r
 from fundlens.sources import ingest as _ingest
 from fundlens.sources.catalog import Catalog
 from fundlens.sources.storage import is_directory, run_folder
-from fundlens.streaming import transfers as _stream
+from fundlens.streaming import fees as _fee_stream, transfers as _stream
 
 PAGE_LIMIT = 5000
 PAGE_OFFSET = 0
@@ -425,34 +425,40 @@ def table_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest.table_ingest(spark, folder, run_folder(spark, "table_ingest"))
 
 
-def _transfer_feed(spark: SparkSession, folder: str) -> tuple[str, str | None]:
-    """The transfer feed's landing place: the table's own folder, or its single file."""
-    path = f"{folder.rstrip('/')}/transfers.parquet"
+def _feed(spark: SparkSession, folder: str, table: str) -> tuple[str, str | None]:
+    """Where the rows of a table land: the table's own folder, or its single file."""
+    path = f"{folder.rstrip('/')}/{table}.parquet"
     if is_directory(spark, path):
         return path, None
-    return folder, "transfers.parquet"
+    return folder, f"{table}.parquet"
 
 
 def transfer_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "transfer_feed_ingest")
-    source, pattern = _transfer_feed(spark, folder)
+    source, pattern = _feed(spark, folder, "transfers")
     return _stream.ingest_transfer_feed(spark, source, f"{run}/table", f"{run}/checkpoint", pattern=pattern)
 
 
 def transfer_balance_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "transfer_balance_stream")
-    source, pattern = _transfer_feed(spark, folder)
+    source, pattern = _feed(spark, folder, "transfers")
     return _stream.transfer_balance_stream(spark, source, f"{run}/table", f"{run}/checkpoint", pattern=pattern)
 
 
 def daily_transfer_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "daily_transfer_totals_stream")
-    source, pattern = _transfer_feed(spark, folder)
+    source, pattern = _feed(spark, folder, "transfers")
     return _stream.daily_transfer_totals_stream(
         spark, source, f"{run}/table", f"{run}/late", f"{run}/checkpoint", pattern=pattern
     )
 
 
+def bank_fee_match_stream(spark: SparkSession, folder: str) -> DataFrame:
+    run, closing = run_folder(spark, "bank_fee_match_stream"), run_folder(spark, "bank_fee_match_stream")
+    feeds = _feed(spark, folder, "bank_fees"), _feed(spark, folder, "bills")
+    return _fee_stream.match_bank_fees(spark, *feeds, f"{run}/table", closing, f"{run}/checkpoint")
+
+
 def report_json_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     return _output.report_json_export(_cat(spark, folder), out or run_folder(spark, "report_json_export"))
 

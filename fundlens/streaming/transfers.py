@@ -23,6 +23,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from fundlens.functions.expressions import money_sum
 from fundlens.functions.predicates import code_filter
@@ -43,11 +44,11 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def read_transfer_feed(
-    spark: SparkSession, source: str, pattern: str | None = None, max_files_per_trigger: int | None = None
+def read_feed(
+    spark: SparkSession, table: str, source: str, pattern: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The transfer feed as a streaming DataFrame over the files in ``source``."""
-    reader = spark.readStream.schema(SCHEMAS["transfers"])
+    """Rows of ``table`` as a streaming DataFrame over the files in ``source``."""
+    reader = spark.readStream.schema(SCHEMAS[table])
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
@@ -60,7 +61,9 @@ def without_replays(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["transfer_id"])
 
 
-def _run(query) -> None:
+def run_to_end(stream: DataStreamWriter) -> None:
+    """Process what has landed in the feeds, and stop."""
+    query = stream.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -115,16 +118,13 @@ def ingest_transfer_feed(
     committed files.
     """
     use_rocksdb_state(spark)
-    feed = without_replays(read_transfer_feed(spark, source, pattern, max_files_per_trigger))
-    query = (
+    feed = without_replays(read_feed(spark, "transfers", source, pattern, max_files_per_trigger))
+    run_to_end(
         feed.writeStream.format("parquet")
         .option("path", table_path)
         .option("checkpointLocation", checkpoint_path)
         .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
     )
-    _run(query)
     return spark.read.schema(SCHEMAS["transfers"]).parquet(table_path)
 
 
@@ -144,7 +144,7 @@ def transfer_balance_stream(
     each fund.
     """
     use_rocksdb_state(spark)
-    feed = read_transfer_feed(spark, source, pattern, max_files_per_trigger)
+    feed = read_feed(spark, "transfers", source, pattern, max_files_per_trigger)
     counted = without_replays(feed.where(code_filter("account_type", rules.account_type)))
     amount = F.coalesce(F.col("amount"), money_zero())
     totals = counted.groupBy("fund_id").agg(
@@ -152,14 +152,11 @@ def transfer_balance_stream(
         money_sum(F.when(debit_test(rules), amount).otherwise(money_zero())).alias("transfer_out"),
     )
     log = BatchLog(spark, table_path)
-    query = (
+    run_to_end(
         totals.writeStream.outputMode("update")
         .foreachBatch(log.write)
         .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-        .start()
     )
-    _run(query)
     return latest_fund_balances(spark, table_path)
 
 
@@ -197,7 +194,7 @@ def daily_transfer_totals_stream(
     partials.  Partial totals are additive, so a day that spans batches is exact.
     """
     use_rocksdb_state(spark)
-    feed = without_replays(read_transfer_feed(spark, source, pattern, max_files_per_trigger))
+    feed = without_replays(read_feed(spark, "transfers", source, pattern, max_files_per_trigger))
     late_test = F.col("loaded_at") > F.col("moved_at") + F.make_dt_interval(F.lit(max_delay_days))
 
     late_log, daily_log = BatchLog(spark, late_path), BatchLog(spark, table_path)
@@ -210,14 +207,11 @@ def daily_transfer_totals_stream(
         finally:
             batch.unpersist()
 
-    query = (
+    run_to_end(
         feed.writeStream.outputMode("append")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-        .start()
     )
-    _run(query)
     return merged_daily_totals(spark, table_path)
 
 
