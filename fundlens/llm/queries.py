@@ -46,7 +46,7 @@ def held_out() -> Column:
 
 def learned_toxicity(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """The model of the labels that are not held out."""
-    known = labels.where(~held_out()).select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    known = F.broadcast(toxicity.label_sample(labels.where(~held_out())))  # 12,000 ids at most
     return toxicity.learn(documents.select("doc_id", "text").join(known, "doc_id"))
 
 

@@ -23,6 +23,11 @@ _LOWERED = str.maketrans(UPPER, LOWER)
 SLICE_BYTES = 1 << 20
 
 
+def lowered(word: str) -> str:
+    """With A-Z in lower case."""
+    return word.translate(_LOWERED)
+
+
 def words_of(text: str | None) -> list[str]:
     """The lower-cased words of a text; none for null."""
     return WORD.findall(text.translate(_LOWERED)) if text else []
