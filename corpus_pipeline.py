@@ -13,20 +13,22 @@ from fundlens.llm import decontamination, near_duplicates, personal_data, querie
 from fundlens.sources.storage import stored
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is among ``ids``; rows without an id stay."""
-    gone = stored(ids.select(F.col("doc_id").alias("removed_doc_id")).distinct(), "pipeline")
-    return docs.join(gone, docs["doc_id"] == gone["removed_doc_id"], "left_anti")
-
-
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learns from the labels of ``sf_dir`` and keeps documents that score under 0.7."""
+    """Learns from the labels of ``sf_dir`` and keeps documents that score under 0.7; null and empty texts score 0."""
     return toxicity.without_toxic(docs, queries.learned_toxicity(docs, queries.table(spark, sf_dir, "labels")), queries.TOXIC)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each class; rows that repeat its id stay with it."""
-    return _without(docs, near_duplicates.near_duplicates(docs).where("doc_id != class_id"))
+    """Keeps one row of each class of near-duplicates.
+
+    Rows are told apart by a number of their own, not by doc_id: exact repeats of a row go,
+    and a text stays if only its id is repeated.  Null and empty texts resemble nothing and stay.
+    """
+    document = F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("document")
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), document), "pipeline")
+    classes = near_duplicates.near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"))
+    copies = stored(classes.where("doc_id != class_id").select(F.col("doc_id").alias("row")), "pipeline")
+    return rows.join(copies, "row", "left_anti").select("document.*")
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

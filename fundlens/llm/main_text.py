@@ -26,6 +26,8 @@ MARKS = re.compile(
     r"|footer|masthead|header|toolbar|skip|complementary|contentinfo|search)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Of these, the names that articles also give to their own parts.
+OWN_PARTS = re.compile(r"header|masthead|banner|notice|side|search", re.IGNORECASE)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span"
@@ -45,10 +47,11 @@ ITEMS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd
 class Node:
     """An element with its text and child elements in page order."""
 
-    __slots__ = ("tag", "hidden", "marked", "parts", "parent", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "article", "hidden", "marked", "parts", "parent", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
     def __init__(self, tag: str, parent: Node | None = None, hidden: bool = False, marked: bool = False):
         self.tag, self.parent, self.hidden, self.marked, self.parts = tag, parent, hidden, marked, []
+        self.article = tag in ("article", "main") or bool(parent and parent.article)
 
     def children(self) -> list[Node]:
         return [p for p in self.parts if isinstance(p, Node)]
@@ -80,7 +83,10 @@ class PageTree(HTMLParser):
         values = dict(attrs)
         names = " ".join(values.get(k) or "" for k in ("class", "id", "role"))
         hidden = "hidden" in values or values.get("aria-hidden") == "true"
-        node = Node(tag, self.node, hidden, tag == "form" or bool(names.strip() and MARKS.search(names)))
+        found = MARKS.findall(names) if names.strip() else []
+        if self.node.article:
+            found = [name for name in found if not OWN_PARTS.search(name)]
+        node = Node(tag, self.node, hidden, tag == "form" or bool(found))
         self.node.parts.append(node)
         if tag not in VOID:
             self.node = node
@@ -92,24 +98,24 @@ class PageTree(HTMLParser):
         if node.parent:
             self.node = node.parent
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Unknown declarations count as comments."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            end = self.parse_bogus_comment(i)
+            return len(self.rawdata) if end < 0 else end
+
     def handle_data(self, data: str) -> None:
         self.node.parts.append(data)
 
 
-def in_article(node: Node | None) -> bool:
-    while node:
-        if node.tag in ("article", "main"):
-            return True
-        node = node.parent
-    return False
-
-
 def dropped(node: Node) -> bool:
     """Whether readers do not see an element, or its tag says that it frames the article."""
     if node.tag in HIDDEN or node.tag in FRAMES:
         return True
     if node.tag == "header":
-        return not in_article(node.parent)
+        return not node.article
     return node.hidden and node.tag not in ("article", "main")
 
 
@@ -164,7 +170,20 @@ def main_node(nodes: list[Node]) -> tuple[Node, float]:
     while node.parent:
         node = node.parent
         least = min(least, node.density)
-    return best, least
+    return _whole_article(best, least), least
+
+
+def _whole_article(best: Node, least: float) -> Node:
+    """The densest element, or the one around it that holds the other sections and the title too."""
+    whole, node = best, best
+    while node.parent:
+        beside = [n for n in node.parent.children() if n is not node and n.tag not in INLINE and n.link_chars * 2 <= n.chars]
+        if node.parent.tag in ("article", "main"):
+            return node.parent
+        if any(n.tag in ("h1", "h2") and n.chars or n.density >= least and n.chars * 5 >= best.chars for n in beside):
+            whole = node.parent
+        node = node.parent
+    return whole
 
 
 def blocks(node: Node, least: float) -> Iterator[str]:
@@ -183,7 +202,7 @@ def blocks(node: Node, least: float) -> Iterator[str]:
         elif part.tag in INLINE:
             line.append(" " * (part.tag == "br"))
             open_parts.append(iter(part.parts))
-        elif part is node or part.density >= least or part.link_chars * 2 <= part.chars:
+        elif part is node or part.article or part.density >= least or part.link_chars * 2 <= part.chars:
             yield "".join(line)
             line.clear()
             open_parts.append(iter([*part.parts, END]))

@@ -31,13 +31,13 @@ SYLLABLES = {
     "cyrillic": ("бар", "вел", "гор", "дан", "зер", "кол", "лав", "мир", "нев", "пол", "рат", "сав", "тар", "фед", "хар", "шен"),
 }
 
-_TITLE = rf"(?:(?:{'|'.join(t for titles in TITLES.values() for t in titles)})\.? )+"
-#: A given or family name, without the 's of a possessive.
-_NAME = r"\p{Lu}(?:\p{L}|['’-](?=\p{L})(?!s(?!\p{L})))+"
+_TITLE = rf"(?:(?:{'|'.join(t for titles in TITLES.values() for t in titles)})\.? )++"
+#: A given or family name, without the 's of a possessive.  Repeated groups are possessive: others recurse once for each repetition.
+_NAME = r"\p{Lu}(?:\p{L}|['’-](?=\p{L})(?!s(?!\p{L})))++"
 #: What each type looks like; where several fit, the first counts.
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
-    "secret": r"(?i:(?<![\p{L}\p{N}])(?:password|passwd|pwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?(?=[^\s\"',;]{0,80}\d)[^\s\"',;]{5,}[^\s\"',;.!?)])"
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
+    "secret": r"(?i:(?<![\p{L}\p{N}])(?:password|passwd|pwd|secret|token|api[_-]?key)\s{0,3}(?:=\s{0,3}[\"']?|:\s{0,3}[\"']?(?=[^\s\"',;\d]*+\d))[^\s\"',;]{5,}[^\s\"',;.!?)])"
     r"|AKIA[0-9A-Z]{16}|(?<![\p{L}\p{N}])(?:gh[pousr]_[A-Za-z0-9]{30,}|sk-[A-Za-z0-9_-]{20,}|xox[abpr]-[A-Za-z0-9-]{10,})"
     r"|(?<![\p{L}\p{N}])(?:[0-9a-f]{64}|[0-9a-f]{40}|[0-9a-f]{32})(?![\p{L}\p{N}])",
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?![\p{L}\p{N}])",
@@ -89,7 +89,8 @@ def _luhn(digits: Column) -> Column:
 
 def surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
     """A replacement of a value's own type and format; another one for each attempt."""
-    digest = F.sha2(F.concat_ws("\u0001", F.lit(key), kind, value, attempt.cast("string")), 512)
+    who = F.when(kind == "name", _without_title(value)).otherwise(value)  # Mr, Mr. and Herr may mean the same person
+    digest = F.sha2(F.concat_ws("\u0001", F.lit(key), kind, who, attempt.cast("string")), 512)
     longer = F.when(attempt > 2, F.substring(digest, F.lit(1), attempt)).otherwise("")
     local = F.substring_index(value, "@", 1)
     email = F.concat(_filled(local, digest), longer, F.lit("@mail"), _byte(digest, 30) % 100, F.lit(".example.org"))

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Runs of white space too long for the tokenizer's scan, which steps back over them one by one.
+LONG_SPACE = regex.compile(r"\p{White_Space}{100000,}")
 #: Characters of a chunk, and how far it reaches into the next.
 CHUNK, OVERLAP = 50_000, 2_000
 
@@ -53,8 +55,18 @@ def read_ranks(path: str) -> bytes:
         return f.read()
 
 
+def token_ids(ranks: bytes, text: str) -> np.ndarray:
+    """The ids of a text.  Of a long run of white space, all but the last character before a word is one pre-token."""
+    encoder, parts, start = encoding(ranks), [], 0
+    for run in LONG_SPACE.finditer(text) if len(text) >= 100_000 else ():
+        end = run.end() - (run.end() < len(text))
+        parts += [encoder.encode_to_numpy(text[start : run.start()]), encoder._encode_single_piece(text[run.start() : end])]
+        start = end
+    return np.concatenate([*parts, encoder.encode_to_numpy(text[start:])]).astype(np.int64)
+
+
 def _encoded(ranks: bytes, texts: list[str | None]) -> pa.Array:
-    ids = [encoding(ranks).encode_to_numpy(t) if t else np.zeros(0, np.uint32) for t in texts]
+    ids = [token_ids(ranks, t) if t else np.zeros(0, np.int64) for t in texts]
     ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
     return pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids).astype(np.int32)))
 
@@ -127,7 +139,7 @@ def _encode_long(texts: DataFrame, ranks: bytes, chunk: int, overlap: int, out:
         rows = sorted(table.to_pylist(), key=lambda r: r["part"])
         ids = []
         for piece in stitched([(r["text"], r["ends"]) for r in rows], chunk):
-            ids.extend(encoding(ranks).encode_ordinary(piece))
+            ids.extend(token_ids(ranks, piece).tolist())
         column = pa.array([ids], pa.list_(pa.int32()))
         return pa.table({"doc_id": table["doc_id"][:1], "ids": column, "decoded": _decoded(ranks, column)})
 
@@ -196,7 +208,7 @@ def _sections(ranks: bytes, text: str, separator: str) -> tuple[np.ndarray, ...]
     edges = np.concatenate(([0], np.cumsum(lengths)))
     if not text:
         return edges[:1], lengths, np.zeros(1), np.zeros(1)
-    sizes = _token_sizes(ranks)[encoding(ranks).encode_to_numpy(text)]
+    sizes = _token_sizes(ranks)[token_ids(ranks, text)]
     ends = np.cumsum(sizes)
     leads = (np.frombuffer(text.encode("utf-8", "replace"), np.uint8) & 0xC0) != 0x80
     char = np.cumsum(leads) - 1  # the character that each byte is in

@@ -40,6 +40,26 @@ def test_names_and_tags_do_not_hide_the_densest_text(page):
     assert extract(page.format(ARTICLE)) == TEXT
 
 
+@pytest.mark.parametrize("frame", ["<article>{}</article>", "<main><div class=post>{}</div></main>", "<div class=content>{}</div>"])
+def test_title_and_all_sections_stay(frame):
+    sections = [f"<section><h2>Part {i}</h2>" + f"<p>{'Some plain words of part ' * (3 + 4 * i)}{i}.</p>" * (1 + i) + "</section>" for i in range(3)]
+    text = extract(f"<body>{AROUND.format(frame.format('<h1>The title</h1>' + ''.join(sections)))}</body>")
+    lines = text.split("\n")
+    assert lines[0] == "The title" and [x for x in lines if x.startswith("Part")] == ["Part 0", "Part 1", "Part 2"] and len(lines) == 10
+
+
+def test_header_and_links_of_an_article_stay():
+    links = "".join(f"<li><a href=/{i}>Source {i}</a></li>" for i in range(6))
+    page = f"<article><header class='entry-header'><h1>The title</h1></header><p>{'Words of the text. ' * 20}</p><ul>{links}</ul></article>"
+    lines = extract(f"<body>{AROUND.format(page)}</body>").split("\n")
+    assert lines[0] == "The title" and lines[2:] == [f"Source {i}" for i in range(6)]
+
+
+def test_unknown_declarations_are_comments():
+    assert extract("<p>one</p><![x[ y ]]><p>two</p><!FOO bar><![CDATA[z]]><![if !IE]><p>three</p>") == "one\ntwo\nthree"
+    assert extract("<p>one</p><![x[") == "one"
+
+
 def test_each_row_has_a_result(spark):
     rows = [(1, "u", "<p>a</p>", "x"), (1, "u", "<p>a</p>", "x"), (2, None, None, "x")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")

@@ -56,6 +56,20 @@ def test_token_that_crosses_a_boundary_counts_once(spark):
     assert [(r["doc_id"], r["n_chars"]) for r in rows if r["doc_id"]] == [(1, 0), (2, 0)]
 
 
+@pytest.mark.parametrize("space", [" ", "\n", " \n"])
+def test_long_runs_of_white_space(space):
+    run = space * (150_000 // len(space))
+    for text in (f"a{run}b c", f"{run}, x", f"a 1{run}", f"it's{run}é{run}'s", run):
+        assert tokens.token_ids(RANKS, text).tolist() == tokens.encoding(RANKS).encode_ordinary(text)
+
+
+def test_runs_beyond_the_librarys_reach(spark):
+    texts = ["a" + " " * 1_200_000 + "b"]
+    (row,) = tokens.encode(documents(spark, texts), RANKS).collect()
+    assert bytes(row["decoded"]) == texts[0].encode()
+    assert tokens.section_tokens(documents(spark, texts), RANKS).collect()[0]["n_tokens"] == len(row["ids"])
+
+
 def test_empty_table(spark):
     assert tokens.encode(documents(spark, []), RANKS).count() == 0
     assert tokens.section_tokens(documents(spark, []), RANKS).count() == 0
