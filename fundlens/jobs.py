@@ -9,7 +9,7 @@ return what they stored.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,9 +27,10 @@ from fundlens.operators import (
     sketches as _sketches,
 )
 from fundlens.plans import output as _output, reports as _reports, rollups as _rollups
+from fundlens.rules import DEFAULT_RULES
 from fundlens.sources import ingest as _ingest
 from fundlens.sources.catalog import Catalog
-from fundlens.sources.storage import is_directory, run_folder
+from fundlens.sources.storage import is_directory, run_folder, stored
 from fundlens.streaming import fees as _fee_stream, transfers as _stream
 
 PAGE_LIMIT = 5000
@@ -418,6 +419,12 @@ def approx_payers_per_franchise(spark: SparkSession, folder: str) -> DataFrame:
     return _sketches.approx_payers_per_franchise(c.bills, c.funds)
 
 
+def payer_counts_by_period(spark: SparkSession, folder: str, periods: list[tuple[date, date]] | None = None) -> DataFrame:
+    c = _cat(spark, folder)
+    daily = stored(_sketches.payer_summaries(c.bills, c.funds), "payer_counts_by_period")
+    return _sketches.payers_in_periods(daily, periods if periods is not None else _sketches.recent_periods(DEFAULT_RULES.as_of.date()))
+
+
 # Jobs that store data ------------------------------------------------------------------------
 
 
@@ -459,8 +466,9 @@ def bank_fee_match_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _fee_stream.match_bank_fees(spark, *feeds, f"{run}/table", closing, f"{run}/checkpoint")
 
 
-def report_json_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    return _output.report_json_export(_cat(spark, folder), out or run_folder(spark, "report_json_export"))
+def report_json_export(spark: SparkSession, folder: str, out: str | None = None, replace: bool = False) -> DataFrame:
+    """With ``replace``, the report folders of an earlier run in ``out`` are replaced."""
+    return _output.report_json_export(_cat(spark, folder), out or run_folder(spark, "report_json_export"), replace=replace)
 
 
 def report_tables_refresh(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

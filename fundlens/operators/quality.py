@@ -7,64 +7,70 @@ booked to another fund than their bill's.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from fundlens.functions.expressions import money_sum
 from fundlens.rules import DEFAULT_RULES, Rules
 from fundlens.sources.catalog import Catalog
 
 
-def _reference_check(name: str, refs: DataFrame, keys: DataFrame) -> DataFrame:
-    """Count non-NULL references and those that match no key.
-
-    References are first counted by value, so a value that many rows refer to is one
-    row of the join.  The match is an ``EXISTS`` subquery, which Spark plans as an
-    existence join: repeated keys do not multiply references.
+#: What each table refers to: its column, and the table and key that hold the value.  Lists refer by each element.
+REFERENCES = {
+    "funds": {"franchise_id": ("franchises", "franchise_id")},
+    "suppliers": {"franchise_id": ("franchises", "franchise_id")},
+    "members": {"fund_id": ("funds", "fund_id")},
+    "bills": {"member_id": ("members", "member_id")},
+    "bank_fees": {"bill_id": ("bills", "bill_id")},
+    "contracted_events": {"member_ids": ("members", "member_id")},
+    "op_catalog": {"parent_service_id": ("op_catalog", "entry_id")},
+    "payment_requests": {
+        "fund_id": ("funds", "fund_id"),
+        "supplier_id": ("suppliers", "supplier_id"),
+        "payee_ref": ("payees", "payee_id"),
+        "service_ids": ("op_catalog", "entry_id"),
+        "item_ids": ("op_catalog", "entry_id"),
+    },
+}
+
+
+def _references(cat: Catalog, table: str) -> DataFrame:
+    """(reference, target, value, n): all values that a table refers to, from one scan, each with its number of rows.
+
+    Every reference also has a row without a value, so that it is listed if it has none.
     """
-    found = keys.where(F.col("k") == F.col("ref").outer()).exists()
-    counted = refs.where(F.col("ref").isNotNull()).groupBy("ref").agg(F.count(F.lit(1)).alias("n"))
-    flagged = counted.select("n", found.alias("found"))
-    return flagged.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("checked"),
-        F.coalesce(F.sum(F.when(~F.col("found"), F.col("n"))), F.lit(0)).alias("dangling"),
-    ).select(F.lit(name).alias("reference"), "checked", "dangling")
+    rows, all_values = cat[table], []
+    for column, (target, _) in REFERENCES[table].items():
+        values = F.col(column) if isinstance(rows.schema[column].dataType, ArrayType) else F.array(column)
+        named = [F.lit(f"{table}.{column}").alias("reference"), F.lit(target).alias("target")]
+        all_values.append(F.transform(F.coalesce(values, F.array().cast("array<bigint>")), lambda v: F.struct(*named, v.alias("value"))))
+    found = rows.select(F.inline(F.concat(*all_values))).where(F.col("value").isNotNull())
+    names = [(f"{table}.{column}", target, None, 0) for column, (target, _) in REFERENCES[table].items()]
+    listed = cat.spark.createDataFrame(names, "reference string, target string, value bigint, n bigint")
+    return found.groupBy("reference", "target", "value").agg(F.count(F.lit(1)).alias("n")).unionByName(listed)
 
 
 def dangling_references(cat: Catalog) -> DataFrame:
     """Per reference (``table.column``): non-NULL values checked and values matching no key.
 
-    List references count each element, repeats included.
+    List references count each element, repeats included.  Values are counted before they
+    meet the keys, so one that many rows refer to is a single row of the join.
     """
-
-    def ref(df: DataFrame, col: str) -> DataFrame:
-        return df.select(F.col(col).alias("ref"))
-
-    def elems(df: DataFrame, col: str) -> DataFrame:
-        return df.select(F.explode(col).alias("ref"))
-
-    def key(df: DataFrame, col: str) -> DataFrame:
-        return df.select(F.col(col).alias("k"))
-
-    checks = [
-        ("funds.franchise_id", ref(cat.funds, "franchise_id"), key(cat.franchises, "franchise_id")),
-        ("suppliers.franchise_id", ref(cat.suppliers, "franchise_id"), key(cat.franchises, "franchise_id")),
-        ("members.fund_id", ref(cat.members, "fund_id"), key(cat.funds, "fund_id")),
-        ("payment_requests.fund_id", ref(cat.payment_requests, "fund_id"), key(cat.funds, "fund_id")),
-        ("bills.member_id", ref(cat.bills, "member_id"), key(cat.members, "member_id")),
-        ("bank_fees.bill_id", ref(cat.bank_fees, "bill_id"), key(cat.bills, "bill_id")),
-        ("payment_requests.supplier_id", ref(cat.payment_requests, "supplier_id"), key(cat.suppliers, "supplier_id")),
-        ("payment_requests.payee_ref", ref(cat.payment_requests, "payee_ref"), key(cat.payees, "payee_id")),
-        ("op_catalog.parent_service_id", ref(cat.op_catalog, "parent_service_id"), key(cat.op_catalog, "entry_id")),
-        ("contracted_events.member_ids", elems(cat.contracted_events, "member_ids"), key(cat.members, "member_id")),
-        ("payment_requests.service_ids", elems(cat.payment_requests, "service_ids"), key(cat.op_catalog, "entry_id")),
-        ("payment_requests.item_ids", elems(cat.payment_requests, "item_ids"), key(cat.op_catalog, "entry_id")),
-    ]
-    out = None
-    for name, refs, keys in checks:
-        one = _reference_check(name, refs, keys)
-        out = one if out is None else out.unionByName(one)
-    return out
+    refs = reduce(DataFrame.unionByName, (_references(cat, table) for table in REFERENCES))
+    targets = sorted({target for columns in REFERENCES.values() for target in columns.values()})
+    keys = reduce(
+        DataFrame.unionByName,
+        (cat[table].select(F.lit(table).alias("target"), F.col(key).alias("value"), F.lit(True).alias("on_file")) for table, key in targets),
+    )
+    missing = F.when(F.col("on_file").isNull(), F.col("n")).otherwise(0)
+    return (
+        refs.join(keys.where(F.col("value").isNotNull()).distinct(), ["target", "value"], "left")
+        .groupBy("reference")
+        .agg(F.sum("n").alias("checked"), F.sum(missing).alias("dangling"))
+    )
 
 
 def account_type_anomalies(cat: Catalog, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
@@ -87,3 +88,27 @@ def test_quantiles_are_stored_amounts_even_where_doubles_cannot_tell(spark):
     rows = [{"transfer_id": i, "fund_id": 1, "account_type": "SPDX", "amount": money(a)} for i, a in enumerate(amounts)]
     row = transfer_amount_quantiles(table(spark, "transfers", rows)).first()
     assert (row.transfers, row.p50, row.p90, row.p99) == (3, *[money("1234567890123458.78")] * 3)
+
+
+def test_payers_of_any_period_come_from_stored_days(spark, sf001):
+    cat = Catalog.parquet(spark, sf001)
+    day = dt.date(2025, 6, 1)
+    periods = [(day, day), (day - dt.timedelta(40), day), (dt.date(2024, 1, 1), dt.date(2027, 1, 1)), (day, day), (day, dt.date(2025, 5, 1))]
+    got = {(r.franchise_id, r.first_day, r.last_day): r.payers for r in jobs.payer_counts_by_period(spark, sf001, periods).collect()}
+    paid = cat.bills.where("settled_at is not null and member_id is not null").join(cat.funds.select("fund_id", "franchise_id"), "fund_id")
+    exact = {}
+    for a, b in set(periods):
+        rows = paid.where(F.to_date("settled_at").between(a, b)).groupBy("franchise_id").agg(F.countDistinct("member_id").alias("n"))
+        exact |= {(r.franchise_id, a, b): r.n for r in rows.collect()}
+    assert set(got) == set(exact)
+    errors = [abs(got[k] - exact[k]) / exact[k] for k in exact]
+    assert max(errors) <= 0.15 and sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+    assert jobs.payer_counts_by_period(spark, sf001, []).count() == 0
+    recent = {(r.first_day, r.last_day) for r in jobs.payer_counts_by_period(spark, sf001).collect()}
+    assert recent == {(a, dt.date(2026, 3, 14)) for a in (dt.date(2026, 2, 13), dt.date(2025, 12, 15), dt.date(2025, 3, 15))}
+
+
+def test_quantiles_go_to_the_transfers(spark, sf001):
+    """Transfers are shuffled by their id alone, and never broadcast or gathered by account type."""
+    plan = transfer_amount_quantiles(Catalog.parquet(spark, sf001).transfers)._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "BuildRight" in plan and "SortMergeJoin" not in plan
