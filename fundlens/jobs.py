@@ -20,6 +20,7 @@ from fundlens.operators import (
     funds as _funds,
     graph as _graph,
     history as _history,
+    identities as _identities,
     ledger as _ledger,
     members as _members,
     payments as _payments,
@@ -187,6 +188,11 @@ def enrollment_rate(spark: SparkSession, folder: str) -> DataFrame:
     return _rollups.enrollment_rate(_cat(spark, folder))
 
 
+def payment_cohorts(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
+    c = _cat(spark, folder)
+    return _members.payment_cohorts(c.members, c.bills, as_of)
+
+
 # Ledgers and balances -----------------------------------------------------------------
 
 
@@ -238,6 +244,11 @@ def fund_running_balance(spark: SparkSession, folder: str) -> DataFrame:
     return _cashflow.fund_running_balance(_cat(spark, folder).transfers)
 
 
+def fund_statement(spark: SparkSession, folder: str) -> DataFrame:
+    c = _cat(spark, folder)
+    return _cashflow.fund_statement(c.bills, c.payment_requests, c.bank_fees, c.transfers)
+
+
 def overdue_bills(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     return _cashflow.overdue_bills(_cat(spark, folder).bills, as_of)
 
@@ -399,6 +410,10 @@ def bank_fee_fund_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return _quality.bank_fee_fund_mismatch(c.bank_fees, c.bills)
 
 
+def supplier_identities(spark: SparkSession, folder: str) -> DataFrame:
+    return _identities.supplier_identities(_cat(spark, folder).suppliers)
+
+
 # Graph and sketches ------------------------------------------------------------------------
 
 
@@ -466,6 +481,11 @@ def bank_fee_match_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _fee_stream.match_bank_fees(spark, *feeds, f"{run}/table", closing, f"{run}/checkpoint")
 
 
+def transfer_month_close(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Give the same ``out`` each month to keep closed months as they were stored."""
+    return _cashflow.transfer_month_close(_cat(spark, folder).transfers, out or run_folder(spark, "transfer_month_close"))
+
+
 def report_json_export(spark: SparkSession, folder: str, out: str | None = None, replace: bool = False) -> DataFrame:
     """With ``replace``, the report folders of an earlier run in ``out`` are replaced."""
     return _output.report_json_export(_cat(spark, folder), out or run_folder(spark, "report_json_export"), replace=replace)

@@ -25,6 +25,7 @@ from fundlens.operators.ledger import (
     spdx_bank_fees,
 )
 from fundlens.rules import DEFAULT_RULES, Rules
+from fundlens.sources.storage import list_names, stored
 
 
 def distinct_transfers(transfers: DataFrame, *columns: str | Column) -> DataFrame:
@@ -275,3 +276,76 @@ def peak_arrears(
     return standing.groupBy("fund_id").agg(peak.alias("peak")).select(
         "fund_id", F.col("peak.day").alias("peak_day"), F.col("peak.amount").alias("peak_amount"), F.col("peak.bills").alias("peak_bills")
     )
+
+
+def fund_statement(bills, payment_requests, bank_fees, transfers, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every dated movement of each fund, money in as a positive amount, with the balance after it.
+
+    The balance before each day comes from daily sums, so only the movements of one day
+    are put in order together, however many a fund has.  Movements without a fund, an
+    amount or a direction are left out.
+    """
+
+    def part(df: DataFrame, kind: str, source: str, at: str, amount: Column) -> DataFrame:
+        return df.select("fund_id", F.col(at).alias("happened_at"), F.lit(kind).alias("kind"), F.col(source).alias("source_id"), amount.cast(SUM_TYPE).alias("amount"))
+
+    moves = distinct_transfers(
+        transfers.where(code_filter("account_type", rules.account_type)),
+        "fund_id", "moved_at",
+        F.when(credit_test(rules), F.col("amount")).when(debit_test(rules), -F.col("amount")).alias("signed"),
+    )
+    cleared = outflow_requests(payment_requests, rules).where(F.col("cleared_at").isNotNull())
+    rows = (
+        part(receipt_bills(bills, rules), "receipt", "bill_id", "settled_at", F.col("paid_amount"))
+        .unionByName(part(moves, "transfer", "transfer_id", "moved_at", F.col("signed")))
+        .unionByName(part(cleared, "request", "request_id", "cleared_at", -F.col("value")))
+        .unionByName(part(spdx_bank_fees(bank_fees, bills, rules), "bank_fee", "bill_id", "charged_at", -F.col("amount")))
+        .where("fund_id is not null and amount is not null")
+        .withColumn("day", F.to_date("happened_at"))
+    )
+    rows = stored(rows, "fund_statement")
+    before = Window.partitionBy("fund_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy("fund_id", "day").agg(F.sum("amount").alias("net"))
+    opening = days.select("fund_id", "day", F.coalesce(F.sum("net").over(before), F.lit(0)).cast("decimal(38,2)").alias("opening"))
+    upto = Window.partitionBy("fund_id", "day").orderBy("happened_at", "kind", "source_id", "amount").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    balance = (F.col("opening") + F.sum("amount").over(upto)).cast("decimal(38,2)")
+    return rows.join(opening, ["fund_id", "day"]).select("fund_id", "happened_at", "kind", "source_id", "amount", balance.alias("balance"))
+
+
+def _booked(transfers: DataFrame, rules: Rules) -> DataFrame:
+    """(fund_id, month, regular_net, late_transfers, late_net) by the month in which transfers arrived."""
+    moves = distinct_transfers(
+        transfers, "fund_id", month_start("loaded_at").alias("month"),
+        (month_start("moved_at") < month_start("loaded_at")).alias("late"), signed_amount(rules).alias("signed"),
+    )
+    zero = money_zero()
+    return moves.groupBy("fund_id", "month").agg(
+        money_sum(F.when(~F.col("late"), F.col("signed")).otherwise(zero)).alias("regular_net"),
+        F.count_if("late").alias("late_transfers"),
+        money_sum(F.when(F.col("late"), F.col("signed")).otherwise(zero)).alias("late_net"),
+    )
+
+
+def transfer_month_close(transfers: DataFrame, table_path: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each fund's monthly account of transfers, where a closed month stays as it was stored.
+
+    Transfers are booked in the month in which they arrive.  A month closes when a transfer
+    of a later month is there: it is then added to the table at ``table_path``, a partition
+    for each month.  Later runs read only transfers that arrived after the closed months.
+    The newest month is worked out anew each time and not stored.
+    """
+    spark = transfers.sparkSession
+    counted = transfers.where(code_filter("account_type", rules.account_type))
+    columns = "fund_id bigint, regular_net decimal(28,2), late_transfers bigint, late_net decimal(28,2), month date"
+    names = [c.split()[0] for c in columns.split(", ")]
+    if list_names(spark, table_path):
+        last = spark.read.schema(columns).parquet(table_path).agg(F.max("month")).first()[0]
+        if last is not None:
+            counted = counted.where(F.col("loaded_at") >= F.add_months(F.lit(last), 1).cast("timestamp_ntz"))
+    newest = counted.agg(month_start(F.max("loaded_at"))).first()[0]
+    months = stored(_booked(counted, rules).select(names), "transfer_month_close")
+    months.where(F.col("month") < F.lit(newest)).repartition("month").write.mode("append").partitionBy("month").parquet(table_path)
+    rows = spark.read.schema(columns).parquet(table_path).unionByName(months.where(F.col("month") == F.lit(newest)))
+    upto = Window.partitionBy("fund_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    closing = F.sum(F.col("regular_net") + F.col("late_net")).over(upto).cast("decimal(38,2)")
+    return rows.select("fund_id", "month", "regular_net", "late_transfers", "late_net", closing.alias("closing_balance"))

@@ -8,9 +8,12 @@ join input shrinks from members to distinct fund plans.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlens.functions.expressions import month_start
 from fundlens.functions.predicates import lenient_member, strict_member
 from fundlens.operators.funds import fund_plans
 from fundlens.rules import DEFAULT_RULES, Rules
@@ -171,3 +174,23 @@ def approx_main_event_headcount(
     return enrolled.groupBy("fund_id").agg(
         F.approx_count_distinct("member_id", rsd).cast("bigint").alias("main_event_members")
     )
+
+
+def payment_cohorts(members: DataFrame, bills: DataFrame, as_of: _dt.datetime | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per month of joining and month since: how many of those who joined settled a bill in it.
+
+    Only months that ended by ``as_of`` count.  Bills are reduced to one row for each member
+    and month before they meet the members; months in which nobody paid are kept.
+    """
+    open_month = F.trunc(F.lit(as_of or rules.as_of).cast("timestamp_ntz").cast("date"), "month")
+    joined = members.select("member_id", month_start("joined_at").alias("cohort_month"))
+    paid = bills.where(F.col("settled_at") < open_month.cast("timestamp_ntz")).select("member_id", month_start("settled_at").alias("month")).distinct()
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    payers = paid.join(joined, "member_id").where("month >= cohort_month").groupBy("cohort_month", since).agg(F.count(F.lit(1)).alias("payers"))
+    last = F.months_between(open_month, "cohort_month").cast("int") - 1
+    cohorts = joined.where(F.col("cohort_month") < open_month).groupBy("cohort_month").agg(F.count(F.lit(1)).alias("members"))
+    months = cohorts.select("cohort_month", F.explode(F.sequence(F.lit(0), last)).alias("months_since"), "members")
+    n = F.coalesce("payers", F.lit(0).cast("bigint"))
+    return months.join(payers, ["cohort_month", "months_since"], "left").select(
+        "cohort_month", "months_since", "members", n.alias("payers"), (n / F.col("members")).alias("payer_share")
+    )

@@ -83,12 +83,19 @@ def test_refresh_is_idempotent(spark, sf001):
         assert _same(output.read_stored_report(spark, folder, name), build(cat)), name
 
 
-def test_refresh_stopped_before_commit_keeps_the_previous_snapshot(spark, tiny, sf001):
+def test_a_refresh_that_stopped_halfway_changes_nothing(spark, tiny, sf001, monkeypatch):
     folder = tempfile.mkdtemp()
     output.report_tables_refresh(Catalog.parquet(spark, tiny), folder)
-    # a later run that wrote a snapshot but stopped before committing it
-    reports.fund_profile(Catalog.parquet(spark, sf001)).write.parquet(f"{folder}/fund_profile/snapshot=99999999999999999999-x")
-    current = output.read_stored_report(spark, folder, "fund_profile")
-    assert _same(current, reports.fund_profile(Catalog.parquet(spark, tiny)))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    last = list(reports.REPORTS)[-1]
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setitem(reports.REPORTS, last, stop)
+        output.report_tables_refresh(Catalog.parquet(spark, sf001), folder)
+    for name, build in reports.REPORTS.items():
+        assert _same(output.read_stored_report(spark, folder, name), build(Catalog.parquet(spark, tiny))), name
     output.report_tables_refresh(Catalog.parquet(spark, sf001), folder)
-    assert _same(output.read_stored_report(spark, folder, "fund_profile"), reports.fund_profile(Catalog.parquet(spark, sf001)))
+    for name, build in reports.REPORTS.items():
+        assert _same(output.read_stored_report(spark, folder, name), build(Catalog.parquet(spark, sf001))), name
