@@ -22,6 +22,7 @@ from fundlens.llm import (
     tokens,
     top_k,
     toxicity,
+    url_trust,
     whitening,
 )
 
@@ -92,6 +93,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's URL judged by the rules, or else by the links between hosts that the pages hold."""
+    pages = table(spark, folder, "pages")
+    judged = url_trust.judge(pages, url_trust.page_links(pages))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is benchmark text, with a digest of the items found in it."""
     found = decontamination.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from fundlens.llm.words import LOWER, UPPER
 from fundlens.sources.storage import stored
 
-#: Share of rank that follows links, and rounds of it.
-DAMPING, ROUNDS = 0.85, 10
+#: Share of rank that follows links, and the sum of changes at which ranks have settled.
+DAMPING, SETTLED = 0.85, 1e-6
 #: A host is blocked when distrust is more than this share of its trust and distrust.
 BLOCKED_SHARE = 0.5
 
@@ -62,8 +62,9 @@ def host_trust(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """(host, trust, distrust) for every host that either reaches.
 
     ``seeds`` has (host, trust, distrust) weights, ``links`` (source, target) URLs.
-    Links within a host and those without one are ignored.  Each round is stored, so a
-    lost executor repeats one round at most, and busy hosts are split between tasks.
+    Links within a host and those without one are ignored.  Rounds go on until the ranks
+    have settled, which takes 90 at most, as each changes 0.85 of what the last one did.  Each
+    is stored, so a lost executor repeats one round at most, and busy hosts are split between tasks.
     """
     pairs = (
         links.select(host_of(F.col("source")).alias("a"), host_of(F.col("target")).alias("b"))
@@ -92,11 +93,15 @@ def host_trust(seeds: DataFrame, links: DataFrame) -> DataFrame:
     )
     ranks = start
     given = start.select("node", (F.col("rank") * (1 - DAMPING)).alias("rank"))
-    for _ in range(ROUNDS):
+    change = 1.0
+    while change > SETTLED:
         flow = edges.join(ranks.select(F.col("node").alias("from"), "rank"), "from").select(
             "node", (F.col("rank") * F.col("share") * DAMPING).alias("rank")
         )
-        ranks = stored(flow.unionByName(given).groupBy("node").agg(F.sum("rank").alias("rank")), "url_trust")
+        before = ranks.select("node", F.lit(0.0).alias("rank"), F.col("rank").alias("before"))
+        parts = flow.unionByName(given).withColumn("before", F.lit(0.0)).unionByName(before)
+        ranks = stored(parts.groupBy("node").agg(F.sum("rank").alias("rank"), F.sum("before").alias("before")), "url_trust")
+        change = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("before")))).first()[0] or 0.0
     part = F.split("node", " ", 2)
     rank = {kind: F.sum(F.when(part[0] == kind, F.col("rank"))) for kind in ("trust", "distrust")}
     return ranks.groupBy(part[1].alias("host")).agg(*(F.coalesce(r, F.lit(0.0)).alias(k) for k, r in rank.items()))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from fundlens.llm.url_trust import DAMPING, ROUNDS, host_trust, judge, page_links
+from fundlens.llm.url_trust import DAMPING, host_trust, judge, page_links
 
 
 def test_rules_and_url_parts(spark):
@@ -46,7 +46,16 @@ def test_trust_equals_rank_by_matrix(spark):
     for kind, links, start in (("trust", counts, {0: 2 / 3, 1: 1 / 3}), ("distrust", counts.T, {2: 1.0})):
         first = np.array([start.get(i, 0.0) for i in range(12)])
         shares, rank = links / np.maximum(1, links.sum(1, keepdims=True)), first
-        for _ in range(ROUNDS):
+        for _ in range(200):
             rank = DAMPING * rank @ shares + (1 - DAMPING) * first
         for i in range(12):
-            assert (got[f"h{i}"][kind] if f"h{i}" in got else 0) == pytest.approx(rank[i])
+            assert (got[f"h{i}"][kind] if f"h{i}" in got else 0) == pytest.approx(rank[i], abs=1e-5)
+
+
+def test_trust_reaches_the_end_of_a_long_chain(spark):
+    links = spark.createDataFrame([(f"http://h{i}/", f"http://h{i + 1}/") for i in range(15)], "source string, target string")
+    seeds = spark.createDataFrame([("h0", 1, 0), ("h15", 0, 1)], "host string, trust long, distrust long")
+    got = {r["host"]: r for r in host_trust(seeds, links).collect()}
+    for i in range(16):
+        assert got[f"h{i}"]["trust"] == pytest.approx((1 - DAMPING) * DAMPING**i)
+        assert got[f"h{i}"]["distrust"] == pytest.approx((1 - DAMPING) * DAMPING ** (15 - i))
