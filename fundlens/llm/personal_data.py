@@ -2,8 +2,9 @@
 
 Every detected value gets a replacement of its own type and format, made from a keyed
 hash: the same value is replaced alike everywhere, different values never by the same
-surrogate, and no surrogate is a value that the corpus itself holds.  Names keep the
-gender of their title and the script they are written in.  Names are found by a title;
+surrogate, and no surrogate is a value that the corpus itself holds.  A number is the same however its digits
+are grouped, and a person whatever title they are given.  Names keep the gender of their
+title and the script they are written in.  Names are found by a title;
 where a text mentions them again without it, in full or in part, the matching part of
 the same surrogate takes their place.
 """
@@ -34,6 +35,8 @@ SYLLABLES = {
 _TITLE = rf"(?:(?:{'|'.join(t for titles in TITLES.values() for t in titles)})\.? )++"
 #: A given or family name, without the 's of a possessive.  Repeated groups are possessive: others recurse once for each repetition.
 _NAME = r"\p{Lu}(?:\p{L}|['’-](?=\p{L})(?!s(?!\p{L})))++"
+#: Digits of a phone number that tell it from others.
+PHONE_DIGITS = 10
 #: What each type looks like; where several fit, the first counts.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
@@ -77,6 +80,33 @@ def _filled(text: Column, digest: Column, letters: int | Column = 26) -> Column:
     return F.array_join(F.transform(F.split(text, ""), other), "")
 
 
+def _regrouped(text: Column, digest: Column, places: int = 99) -> Column:
+    """Like :func:`_filled`, but numbers that differ only in what stands between their digits stay alike.
+
+    Places are counted from the end; characters before the last ``places`` stay as they are.
+    """
+    alphabet = {"[0-9]": (10, 48), "[A-Z]": (26, 65)}
+
+    def other(c: Column, i: Column) -> Column:
+        after = F.length(F.regexp_replace(F.substring(text, i + 2, F.length(text)), "[^0-9A-Z]", ""))
+        new = F.coalesce(*(F.when(c.rlike(kind), F.char(_byte(digest, after) % n + first)) for kind, (n, first) in alphabet.items()), c)
+        return F.when(after < places, new).otherwise(c)
+
+    return F.array_join(F.transform(F.split(text, ""), other), "")
+
+
+def _meant(kind: Column, value: Column) -> Column:
+    """Who or what a value stands for, in one spelling.  Phone numbers count by their last ten digits, without a country."""
+    same = (
+        F.when(kind == "name", _without_title(value))
+        .when(kind == "phone", F.right(F.regexp_replace(value, r"\D", ""), F.lit(PHONE_DIGITS)))
+        .when(kind.isin("card", "iban"), F.regexp_replace(value, "[ -]", ""))
+        .when(kind == "email", F.lower(value))
+        .otherwise(value)
+    )
+    return F.concat(kind, F.lit(" "), same)
+
+
 def _luhn(digits: Column) -> Column:
     """The check sum, 0 to 9, of a string of digits; 0 for valid card numbers."""
 
@@ -87,10 +117,9 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(each, F.lit(0), lambda total, d: total + d) % 10
 
 
-def surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
-    """A replacement of a value's own type and format; another one for each attempt."""
-    who = F.when(kind == "name", _without_title(value)).otherwise(value)  # Mr, Mr. and Herr may mean the same person
-    digest = F.sha2(F.concat_ws("\u0001", F.lit(key), kind, who, attempt.cast("string")), 512)
+def surrogate(kind: Column, value: Column, meant: Column, female: Column, key: str, attempt: Column) -> Column:
+    """A replacement of a value's own type and format, made from what is ``meant``; another one for each attempt."""
+    digest = F.sha2(F.concat_ws("\u0001", F.lit(key), meant, attempt.cast("string")), 512)
     longer = F.when(attempt > 2, F.substring(digest, F.lit(1), attempt)).otherwise("")
     local = F.substring_index(value, "@", 1)
     email = F.concat(_filled(local, digest), longer, F.lit("@mail"), _byte(digest, 30) % 100, F.lit(".example.org"))
@@ -99,11 +128,11 @@ def surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
     rest = value.substr(F.length(lead) + 1, F.length(value))
     secret = F.concat(lead, _filled(rest, digest, F.when(rest.rlike("^[0-9a-f]+$"), 6).otherwise(26)))
     country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
-    phone = F.concat(country, _filled(value.substr(F.length(country) + 1, F.length(value)), digest))
-    card = _filled(value, digest)
+    phone = F.concat(country, _regrouped(value.substr(F.length(country) + 1, F.length(value)), digest, PHONE_DIGITS))
+    card = _regrouped(value, digest)
     body = card.substr(F.lit(1), F.length(card) - 1)
     sums = _luhn(F.regexp_replace(value, r"\D", "")) - _luhn(F.concat(F.regexp_replace(body, r"\D", ""), F.lit("0")))
-    iban = F.concat(value.substr(1, 2), _filled(value.substr(F.lit(3), F.length(value)), digest))
+    iban = F.concat(value.substr(1, 2), _regrouped(value.substr(F.lit(3), F.length(value)), digest))
     return (
         F.when(kind == "email", email)
         .when(kind == "ip", ip)
@@ -111,18 +140,23 @@ def surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
         .when(kind == "phone", phone)
         .when(kind == "card", F.concat(body, F.pmod(sums, F.lit(10)).cast("string")))
         .when(kind == "iban", iban)
-        .when(kind == "name", _name(value, digest, attempt))
+        .when(kind == "name", _name(value, female, digest, attempt))
         .otherwise(_filled(value, digest))
     )
 
 
-def _name(value: Column, digest: Column, attempt: Column) -> Column:
-    """The title, a given name of its gender if there was one, and a made-up family name."""
+def _titled_female(value: Column) -> Column:
+    """Whether a name's title is a woman's; null if it can be anyone's."""
+    female, male = (value.rlike(rf"^{_TITLE}") & F.regexp_extract(value, _LEAD, 0).rlike(rf"(?:^| )(?:{'|'.join(TITLES[g])})\.? ") for g in "fm")
+    return F.when(female, True).when(male, False)
+
+
+def _name(value: Column, female: Column, digest: Column, attempt: Column) -> Column:
+    """The title, a given name of the person's gender if there was one, and a made-up family name."""
     title = F.regexp_extract(value, _LEAD, 0)
     names = F.split(value.substr(F.length(title) + 1, F.length(value)), " ")
     cyrillic = value.rlike(r"\p{IsCyrillic}")
-    female, male = (title.rlike(rf"(?:^| )(?:{'|'.join(TITLES[g])})\.? ") for g in "fm")
-    female = female | (~male & (_byte(digest, 29) % 2 == 0))
+    female = F.coalesce(female, _byte(digest, 29) % 2 == 0)
 
     def pick(choices: tuple[str, ...], i: int | Column) -> Column:
         return F.element_at(F.array(*map(F.lit, choices)), _byte(digest, i) % len(choices) + 1)
@@ -139,27 +173,30 @@ def _name(value: Column, digest: Column, attempt: Column) -> Column:
 
 
 def surrogates(values: DataFrame, key: str) -> DataFrame:
-    """(value, kind, surrogate) for each distinct ``value``, without two alike.
+    """(value, kind, surrogate) for each distinct ``value``; what different values mean stays apart.
 
-    Of values that drew the same surrogate, or one that is itself a value, all but the
-    smallest draw again until none is left over.
+    Of those that drew the same surrogate, or one that the corpus holds itself, all but the
+    first draw again until none is left over.  All spellings of a value draw together.
+    A title that fits anyone takes its gender from the same name's other titles.
     """
-    known = stored(values.select("value").distinct().select("value", _kind(F.col("value")).alias("kind")), "personal_data")
-    drawn = surrogate(F.col("kind"), F.col("value"), key, F.col("attempt")).alias("surrogate")
-    table = stored(known.withColumn("attempt", F.lit(0)).select("*", drawn), "personal_data")
+    known = values.select("value").distinct().select("value", _kind(F.col("value")).alias("kind"))
+    known = stored(known.select("*", _meant(F.col("kind"), F.col("value")).alias("meant"), _titled_female(F.col("value")).alias("titled")), "personal_data")
+    people = known.groupBy("meant").agg(F.max("titled").alias("female"))
+    drawn = surrogate(*map(F.col, ("kind", "value", "meant", "female")), key, F.col("attempt")).alias("surrogate")
+    first = known.join(people, "meant").select("value", "kind", "meant", F.coalesce("titled", "female").alias("female"), F.lit(0).alias("attempt"))
+    table = stored(first.select("*", drawn), "personal_data")
     while True:
-        owners = table.groupBy("surrogate").agg(F.min("value").alias("owner"), F.count(F.lit(1)).alias("n"))
-        real = known.select(F.col("value").alias("surrogate"), F.lit(True).alias("real"))
-        clash = owners.join(real, "surrogate", "left").where((F.col("n") > 1) | F.col("real")).select(
-            "surrogate", F.when(F.col("real").isNull(), F.col("owner")).alias("owner")
-        )
-        clash = stored(clash, "personal_data")
-        if clash.isEmpty():
+        new = table.select("meant", _meant(F.col("kind"), F.col("surrogate")).alias("new"))
+        owners = new.groupBy("new").agg(F.min("meant").alias("owner"), F.max("meant").alias("last"))
+        real = people.select(F.col("meant").alias("new"), F.lit(True).alias("real"))
+        clash = owners.join(real, "new", "left").where((F.col("owner") != F.col("last")) | F.col("real"))
+        again = new.join(clash, "new").where(F.col("real").isNotNull() | (F.col("meant") != F.col("owner")))
+        again = stored(again.select("meant").distinct(), "personal_data")
+        if again.isEmpty():
             return table.select("value", "kind", "surrogate")
-        marked = table.join(clash.withColumn("clashes", F.lit(True)), "surrogate", "left")
-        redo = F.col("clashes").isNotNull() & ~F.coalesce(F.col("owner") == F.col("value"), F.lit(False))
-        attempts = marked.select("value", "kind", (F.col("attempt") + redo.cast("int")).alias("attempt"))
-        table = stored(attempts.select("*", drawn), "personal_data")
+        attempt = F.col("attempt") + F.col("redo").isNotNull().cast("int")
+        marked = table.drop("surrogate").join(again.withColumn("redo", F.lit(True)), "meant", "left")
+        table = stored(marked.withColumn("attempt", attempt).drop("redo").select("*", drawn), "personal_data")
 
 
 def _without_title(name: Column) -> Column:
