@@ -65,6 +65,21 @@ def test_balance_stream_counts_each_transfer_once(spark, tiny):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_state_rows_are_counted_only_on_request(spark, tiny):
+    """A job that has counted its state rows goes on without, and the other way round."""
+    landing, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    chunks = _feed_files(tiny)
+    counting, plain = spark.newSession(), spark.newSession()
+    counting.conf.set(stream.COUNT_STATE_ROWS, "true")
+    for i, session in enumerate([counting, plain, counting, plain, plain]):
+        _land(landing, chunks[i : i + 1], i)
+        got = stream.transfer_balance_stream(session, landing, f"{out}/table", f"{out}/checkpoint")
+    assert (counting.conf.get(stream.COUNT_STATE_ROWS), plain.conf.get(stream.COUNT_STATE_ROWS)) == ("true", "false")
+    want = transfer_totals(plain.read.parquet(f"{tiny}/transfers.parquet").distinct())
+    got = got.drop("net")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_daily_stream_sets_late_rows_aside(spark, tiny):
     landing, out = tempfile.mkdtemp(), tempfile.mkdtemp()
     chunks = _feed_files(tiny)
