Streams: reserve no disk ahead for state stores

Symptom: bank_fee_match_stream takes hundreds of MB of disk even for a few thousand rows.
Evidence: a run over the smallest tables took 0.34 GB of disk and was stopped there. A stream-stream join has four RocksDB stores in each partition, and each reserves several MB for its files.
Fix: RocksDB reserves no space ahead, unless spark.sql.streaming.stateStore.rocksdb.allowFAllocate is set.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1460 -> 1166 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4431 -> 3037 s, shuffle 1.23 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.50 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1423 -> 1206 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -35,20 +35,23 @@ from fundlens.sources.storage import list_names, touch
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+RESERVE_DISK = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (on local disk, checkpointed) unless configured.
 
     To count its rows, RocksDB would look up every key before writing it.  Only progress
-    reports show that count, so rows are not counted unless configured.
+    reports show that count, so rows are not counted unless configured.  Nor is disk space
+    reserved ahead: a join has four stores in each partition, and each would reserve megabytes.
     """
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB_PROVIDER)
-    if spark.conf.get(COUNT_STATE_ROWS, None) is None:
-        spark.conf.set(COUNT_STATE_ROWS, "false")
+    for key in (COUNT_STATE_ROWS, RESERVE_DISK):
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, "false")
 
 
 def read_feed(

@@ -75,6 +75,7 @@ def test_state_rows_are_counted_only_on_request(spark, tiny):
         _land(landing, chunks[i : i + 1], i)
         got = stream.transfer_balance_stream(session, landing, f"{out}/table", f"{out}/checkpoint")
     assert (counting.conf.get(stream.COUNT_STATE_ROWS), plain.conf.get(stream.COUNT_STATE_ROWS)) == ("true", "false")
+    assert plain.conf.get(stream.RESERVE_DISK) == "false"
     want = transfer_totals(plain.read.parquet(f"{tiny}/transfers.parquet").distinct())
     got = got.drop("net")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
