Fee stream: join on the event time too, so that old state is found by its keys

Symptom: bank_fee_match_stream takes much CPU time for few rows; two of its four batches add next to nothing and still take seconds.
Evidence: the join compared event times as a range. To find rows to drop, it then fetched every stored row of both sides after every batch. The two near-empty batches took 9 JVM CPU seconds over 1.7 million rows (0.03 GB).
Fix: all rows carry one event time by design, so the join compares it for equality. Spark then decides by the keys alone, and reads the rows only when they go. A checkpoint of the earlier join cannot go on with this one, since its keys differ: start those streams anew.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1460 -> 1166 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4431 -> 3037 s, shuffle 1.23 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.50 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1423 -> 1206 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -36,6 +36,17 @@ def _until_closed(feed: DataFrame, closing: str, side: str) -> DataFrame:
     return timed.unionByName(rows, allowMissingColumns=True).withWatermark("arrived_at", "1 day")
 
 
+def with_settlements(fees: DataFrame, settled: DataFrame) -> DataFrame:
+    """Each fee with the settlement of its bill.
+
+    The event time is part of the join key, so the join tells by its keys alone which state
+    to drop; with a range of times it would read all stored rows after every batch.
+    """
+    same = F.expr("fee.bill_id = bill.bill_id and fee.arrived_at = bill.arrived_at")
+    joined = fees.alias("fee").join(settled.alias("bill"), same, "left")
+    return joined.select("fee.bill_id", "fund_id", "amount", "charged_at", "settled_at", "paid_amount")
+
+
 def match_bank_fees(
     spark: SparkSession,
     fees: tuple[str, str | None],
@@ -60,13 +71,8 @@ def match_bank_fees(
         fee = _until_closed(read_feed(spark, "bank_fees", *fees, max_files_per_trigger), closing, "fee_side")
         bill = read_feed(spark, "bills", *bills, max_files_per_trigger).where(F.col("settled_at").isNotNull())
         settled = _until_closed(bill.select("bill_id", "settled_at", "paid_amount"), closing, "bill_side")
-        a, b = fee.alias("fee"), settled.alias("bill")
-        same = F.expr(
-            "fee.bill_id = bill.bill_id and bill.arrived_at between fee.arrived_at - interval 1 hour and fee.arrived_at + interval 1 hour"
-        )
-        matched = a.join(b, same, "left").select("fee.bill_id", "fund_id", "amount", "charged_at", "settled_at", "paid_amount")
         run_to_end(
-            matched.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint).outputMode("append")
+            with_settlements(fee, settled).writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint).outputMode("append")
         )
 
     run()
