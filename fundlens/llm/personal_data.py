Personal data: join only the documents that hold some

Symptom: op6_personal_data shuffles more than it reads.
Evidence: over 0.10 GB of documents it shuffles 119 MB. 117 MB of that is the whole corpus, sent to the join with the surrogates, though only 3,619 of 51,282 documents hold a value to replace.
Fix: the values found are stored beside each document in the pass that looks for them. Only documents with values are joined with their surrogates; the others are read and passed on as they are. This writes one copy of the documents to the checkpoint folder, in place of shuffling and sorting all of them.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 710 -> 652 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.85 GB, longest task 46 -> 41 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 5949 -> 5318 s, shuffle 7.32 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 12.22 -> 18.53 GB, longest task 113 -> 108 s, peak JVM execution memory of a task 187 -> 187 MB; with hot keys, at 0.6 GB of input CPU 331 -> 283 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.56 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -231,12 +231,13 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     changed alike.  Copies of a text are worked out once.  ``key`` must stay secret, and
     the same for as long as results are to agree.
     """
-    found = stored(
-        documents.select(F.sha2("text", 256).alias("text_key"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("values"))
-        .where(F.size("values") > 0)
-        .dropDuplicates(["text_key"]),
-        "personal_data",
-    )
+    columns = [c for c in documents.columns if c != "replaced"]
+    searched = documents.select(F.struct(*columns).alias("document"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("values"))
+    text_key = F.when(F.size("values") > 0, F.sha2("document.text", 256))
+    # Stored with the documents: most have no personal data, and those need no join to be told apart.
+    rows = stored(searched.withColumn("text_key", text_key), "personal_data")
+    private = rows.where(F.col("text_key").isNotNull())
+    found = stored(private.select("text_key", "values").dropDuplicates(["text_key"]), "personal_data")
     places = found.select("text_key", F.posexplode("values").alias("place", "value"))
     table = surrogates(places, key)
     in_order = F.array_sort(F.collect_list(F.struct("place", "value", "kind", "surrogate"))).alias("values")
@@ -257,9 +258,6 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
         "personal_data",
     )
 
-    columns = [c for c in documents.columns if c != "replaced"]
-    rows = documents.select(F.struct(*columns).alias("document"), F.sha2("text", 256).alias("text_key"))
-
     def renamed(piece: Column) -> Column:
         names = F.transform(F.regexp_extract_all(piece, F.col("mention"), F.lit(0)), _new_name)
         kept = F.split(piece, F.col("mention"), -1)
@@ -271,10 +269,11 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     text = F.array_join(
         F.zip_with(between, "surrogates", lambda piece, other: F.concat(piece, F.coalesce(other, F.lit("")))), ""
     )
-    changed = F.when(F.col("surrogates").isNull(), F.col("document.text")).otherwise(text)
-    return rows.join(changes, "text_key", "left").select(
-        *(changed.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in columns),
-        F.when(F.col("surrogates").isNull(), 0)
-        .otherwise(F.size("surrogates") + F.when(F.col("mention").isNull(), 0).otherwise(mentions))
-        .alias("replaced"),
-    )
+    n_replaced = F.size("surrogates") + F.when(F.col("mention").isNull(), 0).otherwise(mentions)
+
+    def with_text(new: Column, n: Column) -> list[Column]:
+        return [*((new if c == "text" else F.col("document")[c]).alias(c) for c in columns), n.alias("replaced")]
+
+    changed = private.select("text_key", "document").join(changes, "text_key").select(*with_text(text, n_replaced))
+    unchanged = rows.where(F.col("text_key").isNull()).select(*with_text(F.col("document.text"), F.lit(0)))
+    return unchanged.union(changed)
